@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import widen_price
 from ..operators.performance import approx_quartiles
-from ..operators.quality import audit_primary_key, audit_typed_columns
+from ..operators.quality import audit_primary_key, audit_typed_columns, row_and_column_counts
 from ..operators.relational import first_rows as top_rows
 from ..operators.relational import rows_at_extreme, with_position
 from ..operators.timeseries import period_returns
 from ..operators.versions import latest_versions
 from ..sources.quote_store import QUOTE_KEY, VERSION_ORDER, QuoteStore
-from ..sources.tables import QUOTES, MarketData
+from ..sources.tables import QUOTES, SOURCE_TABLES, MarketData
 from ..sources.workspace import Workspace
 from .companies import company_view_of, _companies
 from .constants import PRIMARY_MARKET, SYMBOL_LENGTH
@@ -45,6 +45,12 @@ def quote_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None
     return store.read()
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of each source table, as a check after every load."""
+    md = MarketData(spark, data_dir)
+    return row_and_column_counts({name: md.table(name) for name in SOURCE_TABLES})
+
+
 def listing_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last quoted date and number of quoted dates per ticker."""
     return listing_range_of(MarketData(spark, data_dir).quotes)
