@@ -30,7 +30,7 @@ TRIMMED_COLUMNS = ("stock_mkt_name", "company_name", "market_cap_text", "sector"
 def clean_markets(markets: DataFrame, primary: str = PRIMARY_MARKET) -> DataFrame:
     """Trimmed distinct market names, with the primary market present (case matters)."""
     names = markets.select(trim_spaces("stock_mkt_name").alias("stock_mkt_name"))
-    seed = markets.sparkSession.createDataFrame([(primary,)], "stock_mkt_name string")
+    seed = markets.sparkSession.range(1).select(F.lit(primary).alias("stock_mkt_name"))
     return distinct_union(names, seed)
 
 

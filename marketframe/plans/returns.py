@@ -24,6 +24,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.prices import widen_price
 from ..operators.relational import drop_last_rows as drop_last
@@ -31,13 +32,15 @@ from ..operators.timeseries import (align_calendar, completeness, dedupe_mean, f
                                     gap_profile, max_by_key, period_ends, period_returns,
                                     pivot_wide, screen_extremes, unpivot_wide)
 from ..sources.csv import read_wide_csv, write_wide_csv
-from ..sources.tables import MarketData
+from ..sources.tables import MarketData, literal_rows
 from ..sources.workspace import Workspace
 from .constants import (BENCHMARK_FIRST_DAY, COMPLETENESS_THRESHOLD, MAXGAP, WINDOW_END,
                         WINDOW_START)
 from .quotes import current_quotes_of
 
-PRICE_SCHEMA = "symbol string, date date, adj_close double"
+PRICE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
+                             T.StructField("date", T.DateType()),
+                             T.StructField("adj_close", T.DoubleType())])
 
 
 def window_prices_of(indices: DataFrame, quote_prices: DataFrame, start=WINDOW_START,
@@ -54,7 +57,7 @@ def window_prices_of(indices: DataFrame, quote_prices: DataFrame, start=WINDOW_S
         F.col("ticker").alias("symbol"), "date", widen_price("adj_close").alias("adj_close"))
     prices = idx.union(stocks).distinct()
     if appended:
-        extra = indices.sparkSession.createDataFrame(list(appended), PRICE_SCHEMA)
+        extra = literal_rows(indices.sparkSession, appended, PRICE_SCHEMA)
         prices = prices.union(extra)
     return prices
 

@@ -84,7 +84,8 @@ def write_wide_csv(df: DataFrame, path: str, first: str = "date", na: str = "NA"
     """
     renamed = df.withColumnRenamed(first, "")
     (renamed.orderBy(F.col("``")).coalesce(1).write.mode("overwrite")
-     .options(header=True, nullValue=na, dateFormat="yyyy-MM-dd", emptyValue="")
+     .options(header=True, nullValue=na, dateFormat="yyyy-MM-dd", emptyValue="",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
 
 

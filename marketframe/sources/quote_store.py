@@ -51,7 +51,7 @@ class QuoteStore:
     def merged_batches(self) -> DataFrame:
         if self.ws.exists(self.ledger):
             return self.ws.read(self.ledger)
-        return self.spark.createDataFrame([], "batch_id bigint")
+        return self.spark.range(0).select(F.col("id").alias("batch_id"))
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """Rows of ``feed`` whose batch is not yet recorded as merged."""
