@@ -58,9 +58,14 @@ def return_stats(returns: DataFrame, key: str = "symbol", value: str = "ret",
         F.max(r).alias("maximum"),
         F.percentile(r, [0.25, 0.5, 0.75]).alias("_q"),
     )
+    # The t quantile depends on n alone: solve it once per distinct n (at most
+    # one per period of the series) and broadcast the small table back.
+    quantiles = agg.select("_n").distinct().withColumn(
+        "_t", t_quantile(0.5 + confidence / 2, F.col("_n") - 1))
+    agg = agg.join(F.broadcast(quantiles), "_n", "left")
     n = F.col("_n")
     se = F.try_divide(F.col("stdev"), F.sqrt(n.cast("double")))
-    t = t_quantile(0.5 + confidence / 2, n - 1)
+    t = F.col("_t")
     return agg.select(
         key,
         n.cast("bigint").alias("observations"),

@@ -60,24 +60,26 @@ class QuoteStore:
     def merge(self, batch: DataFrame, record: bool = True) -> int:
         """Merge ``batch`` into the table; returns the number of years rewritten."""
         spark = self.spark
-        incoming = latest_versions(batch.select(*QUOTE_COLUMNS), QUOTE_KEY, VERSION_ORDER) \
-            .withColumn(PARTITION, F.year("date"))
+        batch = batch.select(*QUOTE_COLUMNS)
         # The touched years are bounded by the calendar, so listing them is cheap.
-        years = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+        years = [r[0] for r in batch.select(F.year("date").alias(PARTITION)).distinct().collect()]
         if not years:
             return 0
-        stage_name = f"_staging_{uuid.uuid4().hex[:8]}"
+        incoming = latest_versions(batch, QUOTE_KEY, VERSION_ORDER) \
+            .withColumn(PARTITION, F.year("date"))
         if self.exists():
             current = self.ws.read(self.table).where(F.col(PARTITION).isin(years))
             merged = merge_latest(current, incoming, QUOTE_KEY, VERSION_ORDER)
+            # Stage the merged partitions first: the overwrite below must not
+            # read the files it replaces.
+            merged = self.ws.write(merged, f"_staging_{uuid.uuid4().hex[:8]}")
         else:
             merged = incoming
-        staged = self.ws.write(merged.repartition(PARTITION, "ticker"), stage_name)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            (staged.sortWithinPartitions(*QUOTE_KEY).write.mode("overwrite")
-             .partitionBy(PARTITION).parquet(self.ws.path(self.table)))
+            (merged.repartition(PARTITION).sortWithinPartitions(*QUOTE_KEY).write
+             .mode("overwrite").partitionBy(PARTITION).parquet(self.ws.path(self.table)))
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         if record:
