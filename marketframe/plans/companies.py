@@ -177,6 +177,11 @@ def company_names_like(spark: SparkSession, data_dir: str, pattern: str = "%Tech
     return names.where(F.col("company_name").like(pattern)).distinct()
 
 
+def company_names_ending_inc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean company names that end with ``Inc.``."""
+    return company_names_like(spark, data_dir, "%Inc.")
+
+
 def dual_listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols listed on two or more markets, with the sorted list of markets."""
     per_symbol = _companies(spark, data_dir).groupBy("symbol").agg(

@@ -135,6 +135,16 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quartiles(daily_simple_returns(spark, data_dir), key="ticker")
 
 
+def yearly_close_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, mean and highest adjusted close per ticker and calendar year (current quotes)."""
+    current = current_quotes_of(MarketData(spark, data_dir).quotes)
+    prices = current.select("ticker", F.year("date").alias("year"),
+                            widen_price("adj_close").alias("adj_close"))
+    return prices.groupBy("ticker", "year").agg(
+        F.min("adj_close").alias("min_close"), F.avg("adj_close").alias("avg_close"),
+        F.max("adj_close").alias("max_close"), F.count("adj_close").alias("n_prices"))
+
+
 # ---------------------------------------------------------------- null-sector quotes
 NULL_SECTOR_TABLE = "eod_quotes_harbor_null_sector"
 

@@ -95,6 +95,9 @@ AUDIT_COMPANY_COLUMNS_SQL = "\nUNION ALL\n".join(
 COMPANY_NAMES_LIKE_SQL = f"""WITH {COMPANIES}
 SELECT DISTINCT company_name FROM master WHERE company_name LIKE '%Tech%'"""
 
+COMPANY_NAMES_ENDING_INC_SQL = f"""WITH {COMPANIES}
+SELECT DISTINCT company_name FROM master WHERE company_name LIKE '%Inc.'"""
+
 DUAL_LISTED_SYMBOLS_SQL = f"""WITH {COMPANIES}
 SELECT symbol, count(DISTINCT stock_mkt_name) AS n_markets,
        list_sort(list_distinct(list(stock_mkt_name))) AS markets
@@ -205,6 +208,14 @@ FIRST_ROWS_SQL = f"""WITH {CURRENT}
 SELECT CAST(row_number() OVER (ORDER BY ticker, date) AS INTEGER) AS position, ticker, date, adj_close
 FROM current ORDER BY ticker, date LIMIT 10"""
 
+YEARLY_CLOSE_RANGE_SQL = f"""WITH {CURRENT}
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, min(p) AS min_close, avg(p) AS avg_close,
+       max(p) AS max_close, count(p) AS n_prices
+FROM (SELECT ticker, date,
+             CASE WHEN isnan(adj_close) THEN NULL ELSE CAST(adj_close AS DOUBLE) END AS p
+      FROM current)
+GROUP BY 1, 2"""
+
 DAILY_RETURNS = f"""{CURRENT},
 daily AS (
   SELECT ticker, date,

@@ -22,6 +22,8 @@ CASES = {
     "audit_company_market_fk": (companies.audit_company_market_fk, ref.AUDIT_COMPANY_MARKET_FK_SQL),
     "audit_company_columns": (companies.audit_company_columns, ref.AUDIT_COMPANY_COLUMNS_SQL),
     "company_names_like": (companies.company_names_like, ref.COMPANY_NAMES_LIKE_SQL),
+    "company_names_ending_inc": (companies.company_names_ending_inc,
+                                 ref.COMPANY_NAMES_ENDING_INC_SQL),
     "dual_listed_symbols": (companies.dual_listed_symbols, ref.DUAL_LISTED_SYMBOLS_SQL),
     "coverage_report": (companies.coverage_report, ref.COVERAGE_REPORT_SQL),
     "listed_not_quoted": (companies.listed_not_quoted, ref.LISTED_NOT_QUOTED_SQL),
@@ -41,6 +43,7 @@ CASES = {
     "first_listed_tickers": (quotes.first_listed_tickers, ref.FIRST_LISTED_TICKERS_SQL),
     "last_listed_tickers": (quotes.last_listed_tickers, ref.LAST_LISTED_TICKERS_SQL),
     "rows_per_symbol": (quotes.rows_per_symbol, ref.ROWS_PER_SYMBOL_SQL),
+    "yearly_close_range": (quotes.yearly_close_range, ref.YEARLY_CLOSE_RANGE_SQL),
     "distinct_ticker_count": (quotes.distinct_ticker_count, ref.DISTINCT_TICKER_COUNT_SQL),
     "quote_date_extremes": (quotes.quote_date_extremes, ref.QUOTE_DATE_EXTREMES_SQL),
     "audit_quote_key": (quotes.audit_quote_key, ref.AUDIT_QUOTE_KEY_SQL),
