@@ -72,7 +72,10 @@ def align_calendar(symbols: DataFrame, ends: DataFrame, prices: DataFrame,
     """
     grid_dates = ends.agg(F.array_sort(F.collect_list(F.struct("date", "period")))).scalar()
     grid = symbols.select(key, F.inline(grid_dates))
-    at_ends = prices.join(ends.select("date"), "date", "left_semi")
+    # An inner join with the distinct period ends (not a semi-join), so the
+    # optimizer keeps it above the price aggregate and that aggregate's
+    # shuffle can be shared with other consumers of the same prices.
+    at_ends = prices.join(F.broadcast(ends.select("date")), "date", "inner")
     return grid.join(at_ends.select(key, "date", value), [key, "date"], "left")
 
 

@@ -80,6 +80,8 @@ class ReturnPanel:
     maxgap: int = MAXGAP
     threshold: float = COMPLETENESS_THRESHOLD
     current: DataFrame | None = None
+    workspace: Workspace | None = None
+    materialize: bool = True
 
     def __post_init__(self):
         if self.count not in ("rows", "calendar") or self.quotes not in ("all", "latest"):
@@ -100,7 +102,17 @@ class ReturnPanel:
 
     @cached_property
     def dedupe(self) -> DataFrame:
-        return dedupe_mean(self.window_prices)
+        """Daily prices, one per ``(symbol, date)``.
+
+        Stored once as a table (the lineage is cut there), because the
+        completeness counts and the month-end grid both read it; without the
+        table each would scan and shuffle the raw feed again.
+        """
+        daily = dedupe_mean(self.window_prices)
+        if not self.materialize:
+            return daily
+        ws = self.workspace or Workspace(self.spark)
+        return ws.write(daily, "daily_prices", sort_by=["symbol", "date"])
 
     @cached_property
     def completeness(self) -> DataFrame:
