@@ -93,6 +93,19 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "posi
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def last_rows(df: DataFrame, descending: Sequence[Column], n: int) -> DataFrame:
+    """The last ``n`` rows of a total order, given as that order reversed (a top-k)."""
+    return df.orderBy(*descending).limit(n)
+
+
+def align_series(*series: DataFrame, on: str = "date") -> DataFrame:
+    """Combine wide series on their ``on`` column, keeping every date of any of them."""
+    out = series[0]
+    for s in series[1:]:
+        out = out.join(s, on, "full")
+    return out
+
+
 def drop_last_rows(df: DataFrame, descending: Sequence[Column], n: int = 1) -> DataFrame:
     """All rows but one copy of each of the last ``n`` rows of a total order.
 

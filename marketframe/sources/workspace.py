@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..session import shared_dir
 
@@ -33,6 +34,7 @@ class Workspace:
         if root is None:
             root = f"{shared_dir(spark)}/marketframe-{uuid.uuid4().hex[:12]}"
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,12 +69,44 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._made.add(name)
         stored = self.read(name)
         if key:
             check_key(stored, key, name)
         return stored
 
 
+    def create(self, name: str, schema: T.StructType) -> DataFrame:
+        """Declare an empty table with ``schema`` (replacing one of that name)."""
+        empty = self.spark.createDataFrame([], schema)
+        return self.write(empty, name)
+
+    def insert(self, df: DataFrame, name: str, by: str = "name") -> DataFrame:
+        """Append rows to an existing table, matching columns by ``name`` or by ``position``."""
+        target = self.read(name)
+        if by == "position":
+            if len(df.columns) != len(target.columns):
+                raise ValueError(f"{name}: {len(target.columns)} columns, got {len(df.columns)}")
+            df = df.toDF(*target.columns)
+        elif by != "name":
+            raise ValueError("by must be 'name' or 'position'")
+        fields = {f.name: f.dataType for f in target.schema.fields}
+        rows = df.select(*[df[c].cast(fields[c]).alias(c) for c in target.columns])
+        return self.write(rows, name, mode="append")
+
+    def truncate(self, name: str) -> DataFrame:
+        """Empty a table, keeping its schema."""
+        return self.write(self.read(name).limit(0), name)
+
+    def drop(self, name: str) -> None:
+        """Remove a table this workspace wrote in this run; any other path is left alone."""
+        if name not in self._made:
+            raise PermissionError(f"{name} was not written by this workspace in this run")
+        path, fs = self._fs_path(name)
+        fs.delete(path, True)
+        self._made.discard(name)
+
+
 def check_key(df: DataFrame, key: Sequence[str], name: str = "table") -> None:
     """Raise ``KeyViolation`` if ``key`` repeats or is null anywhere in ``df``."""
     from ..operators.quality import audit_primary_key
