@@ -59,7 +59,6 @@ class QuoteStore:
 
     def merge(self, batch: DataFrame, record: bool = True) -> int:
         """Merge ``batch`` into the table; returns the number of years rewritten."""
-        spark = self.spark
         batch = batch.select(*QUOTE_COLUMNS)
         # The touched years are bounded by the calendar, so listing them is cheap.
         years = [r[0] for r in batch.select(F.year("date").alias(PARTITION)).distinct().collect()]
@@ -75,13 +74,9 @@ class QuoteStore:
             merged = self.ws.write(merged, f"_staging_{uuid.uuid4().hex[:8]}")
         else:
             merged = incoming
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (merged.repartition(PARTITION).sortWithinPartitions(*QUOTE_KEY).write
-             .mode("overwrite").partitionBy(PARTITION).parquet(self.ws.path(self.table)))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (merged.repartition(PARTITION).sortWithinPartitions(*QUOTE_KEY).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(self.ws.path(self.table)))
         if record:
             ids = batch.select("batch_id").distinct()
             self.ws.write(ids.join(self.merged_batches(), "batch_id", "left_anti"),
