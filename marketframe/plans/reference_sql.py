@@ -400,9 +400,12 @@ paths AS (
 
 CUMULATIVE_SERIES_SQL = f"WITH {WEALTH} SELECT symbol, date, cum_return FROM paths"
 DRAWDOWN_SERIES_SQL = f"WITH {WEALTH} SELECT symbol, date, drawdown FROM paths"
-MAX_DRAWDOWN_SQL = f"""WITH {WEALTH}
-SELECT symbol, min(drawdown) AS max_drawdown, arg_min(date, (drawdown, date)) AS trough_date
-FROM paths GROUP BY symbol"""
+MAX_DRAWDOWN_SQL = f"""WITH {WEALTH},
+deepest AS (SELECT symbol, min(drawdown) AS max_drawdown FROM paths GROUP BY symbol)
+SELECT d.symbol, any_value(d.max_drawdown) AS max_drawdown, min(p.date) AS trough_date
+FROM deepest d JOIN paths p
+  ON p.symbol = d.symbol AND round(p.drawdown, 10) = round(d.max_drawdown, 10)
+GROUP BY d.symbol"""
 
 BOX_SUMMARY_SQL = f"""WITH {RETURNS},
 v AS (SELECT symbol, ret, row_number() OVER (PARTITION BY symbol ORDER BY ret) AS k,
