@@ -175,3 +175,25 @@ def test_export_round_trip(spark):
     header = text[0].value.split(",")
     assert header[0] in ("", '""') and header[1:] == sorted(header[1:])
     assert any("NA" in r.value.split(",") for r in text[1:])
+
+
+def test_stream_upsert_over_several_micro_batches(spark, tmp_path):
+    path = data_dir("odd")
+    feed = spark.read.parquet(f"{path}/eod_quotes.parquet")
+    landing = tmp_path / "landing"
+    # the newest batches land first, so older versions arrive after newer ones
+    ids = [r[0] for r in feed.select("batch_id").distinct().orderBy(F.col("batch_id").desc()).collect()]
+    third = max(1, len(ids) // 3)
+    for i, chunk in enumerate([ids[:third], ids[third:2 * third], ids[2 * third:]]):
+        part = feed.where(F.col("batch_id").isin(chunk)).coalesce(1)
+        part.write.parquet(str(landing / f"drop-{i}"))
+    files = sorted(landing.glob("drop-*/*.parquet"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(files):
+        (flat / f"part-{i}.parquet").write_bytes(f.read_bytes())
+    ws = Workspace(spark)
+    streaming.run_quote_upsert(spark, str(flat), ws, max_files_per_trigger=1).awaitTermination()
+    streaming.run_quote_upsert(spark, str(flat), ws, max_files_per_trigger=1).awaitTermination()
+    expected = duck(path).execute(QUOTE_UPSERT_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in QuoteStore(ws).read().collect()], expected)
