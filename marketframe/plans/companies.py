@@ -106,7 +106,8 @@ def load_company_list(spark: SparkSession, data_dir: str, workspace: Workspace,
     return workspace.write(good, "company_list", sort_by=COMPANY_KEY, key=COMPANY_KEY)
 
 
-def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean company list, computed without writing it (see :func:`company_master`)."""
     md = MarketData(spark, data_dir)
     return company_master_split(md.listings, md.markets)[0]
 
@@ -131,7 +132,7 @@ def company_master_trim_first(spark: SparkSession, data_dir: str,
 
 def company_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean company list with numeric market capitalization in US dollars."""
-    return company_view_of(_companies(spark, data_dir))
+    return company_view_of(clean_company_list(spark, data_dir))
 
 
 def parse_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def audit_company_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_names_like(spark: SparkSession, data_dir: str, pattern: str = "%Tech%") -> DataFrame:
     """Distinct company names matching a case-sensitive LIKE pattern."""
-    names = _companies(spark, data_dir).select("company_name")
+    names = clean_company_list(spark, data_dir).select("company_name")
     return names.where(F.col("company_name").like(pattern)).distinct()
 
 
@@ -184,7 +185,7 @@ def company_names_ending_inc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dual_listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols listed on two or more markets, with the sorted list of markets."""
-    per_symbol = _companies(spark, data_dir).groupBy("symbol").agg(
+    per_symbol = clean_company_list(spark, data_dir).groupBy("symbol").agg(
         F.count_distinct("stock_mkt_name").alias("n_markets"),
         F.array_sort(F.collect_set("stock_mkt_name")).alias("markets"))
     return per_symbol.where(F.col("n_markets") >= 2)
@@ -200,7 +201,7 @@ def _primary_symbols(companies: DataFrame) -> DataFrame:
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known ticker: listed on the primary market, on another market, quoted."""
-    flags = _companies(spark, data_dir).groupBy("symbol").agg(
+    flags = clean_company_list(spark, data_dir).groupBy("symbol").agg(
         F.max(F.col("stock_mkt_name") == F.lit(PRIMARY_MARKET)).alias("on_harbor"),
         F.max(F.col("stock_mkt_name") != F.lit(PRIMARY_MARKET)).alias("on_other_market"))
     quoted = _quoted_tickers(spark, data_dir).withColumn("quoted", F.lit(True))
@@ -214,19 +215,19 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_not_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary-market symbols with no quote at all."""
-    symbols = _primary_symbols(_companies(spark, data_dir)).distinct()
+    symbols = _primary_symbols(clean_company_list(spark, data_dir)).distinct()
     return anti_join(symbols, "symbol", MarketData(spark, data_dir).quotes, "ticker")
 
 
 def listed_not_quoted_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`listed_not_quoted`, with ``NOT IN`` semantics over the quoted tickers."""
-    symbols = _primary_symbols(_companies(spark, data_dir)).distinct()
+    symbols = _primary_symbols(clean_company_list(spark, data_dir)).distinct()
     return not_in(symbols, "symbol", _quoted_tickers(spark, data_dir), "ticker")
 
 
 def quoted_not_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted tickers absent from the primary market's company list."""
-    listed = _primary_symbols(_companies(spark, data_dir))
+    listed = _primary_symbols(clean_company_list(spark, data_dir))
     return anti_join(_quoted_tickers(spark, data_dir), "ticker", listed, "symbol")
 
 
@@ -241,14 +242,14 @@ def quoted_not_listed_null_aware(spark: SparkSession, data_dir: str) -> DataFram
 
 def all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct ticker of the company list or the quotes feed."""
-    symbols = _companies(spark, data_dir).select(F.col("symbol").alias("ticker"))
+    symbols = clean_company_list(spark, data_dir).select(F.col("symbol").alias("ticker"))
     return distinct_union(symbols, _quoted_tickers(spark, data_dir))
 
 
 def coverage_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: listed symbols, how many are quoted and how many are not."""
     quoted = _quoted_tickers(spark, data_dir).withColumn("_quoted", F.lit(True))
-    listed = _companies(spark, data_dir).select("stock_mkt_name", "symbol").distinct()
+    listed = clean_company_list(spark, data_dir).select("stock_mkt_name", "symbol").distinct()
     marked = listed.join(quoted, F.col("symbol") == F.col("ticker"), "left")
     counts = marked.groupBy("stock_mkt_name").agg(
         F.count(F.lit(1)).alias("n_symbols"), F.count_if(F.col("_quoted")).alias("n_quoted"))

@@ -22,7 +22,7 @@ from ..operators.versions import latest_versions
 from ..sources.quote_store import QUOTE_KEY, VERSION_ORDER, QuoteStore
 from ..sources.tables import QUOTES, SOURCE_TABLES, MarketData
 from ..sources.workspace import Workspace
-from .companies import company_view_of, _companies
+from .companies import company_view_of, clean_company_list
 from .constants import PRIMARY_MARKET, SYMBOL_LENGTH
 
 
@@ -167,7 +167,7 @@ def null_sector_quotes_of(companies: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def store_null_sector_quotes(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
     md = MarketData(spark, data_dir)
-    rows = null_sector_quotes_of(_companies(spark, data_dir), md.table(QUOTES))
+    rows = null_sector_quotes_of(clean_company_list(spark, data_dir), md.table(QUOTES))
     return workspace.write(rows, NULL_SECTOR_TABLE, sort_by=QUOTE_KEY, key=QUOTE_KEY)
 
 

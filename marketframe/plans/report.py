@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.performance import (SCALE, annualize, annualized_returns, benchmark_series,
-                                     box_summary as box_summary_of, capm as capm_of,
-                                     capm_aggregates, capm_measures, cumulative_return as
-                                     cumulative_return_of, max_drawdown as max_drawdown_of,
-                                     return_distribution as return_distribution_of,
-                                     return_stats as return_stats_of, wealth_paths)
+from ..operators import performance as perf
+from ..operators.performance import SCALE, annualize, benchmark_series, capm_aggregates, \
+    capm_measures, wealth_paths
 from ..sources.quote_store import QuoteStore
 from ..sources.tables import MarketData
 from ..sources.workspace import Workspace
-from .companies import _companies, company_view_of
+from .companies import clean_company_list, company_view_of
 from .constants import BENCHMARK
 from .returns import monthly_returns_of
 
@@ -65,27 +62,27 @@ def performance_of(returns: DataFrame, benchmark: str = BENCHMARK, scale: int =
 # ---------------------------------------------------------------- jobs
 def return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen summary statistics of each symbol's monthly returns."""
-    return return_stats_of(monthly_returns_of(spark, data_dir))
+    return perf.return_stats(monthly_returns_of(spark, data_dir))
 
 
 def return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and shape of each symbol's monthly returns."""
-    return return_distribution_of(monthly_returns_of(spark, data_dir))
+    return perf.return_distribution(monthly_returns_of(spark, data_dir))
 
 
 def annualized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualized return, volatility and Sharpe ratio per symbol, twelve periods a year."""
-    return annualized_returns(monthly_returns_of(spark, data_dir))
+    return perf.annualized_returns(monthly_returns_of(spark, data_dir))
 
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total compounded return per symbol over the window."""
-    return cumulative_return_of(monthly_returns_of(spark, data_dir))
+    return perf.cumulative_return(monthly_returns_of(spark, data_dir))
 
 
 def capm(spark: SparkSession, data_dir: str) -> DataFrame:
     """CAPM measures of every symbol but the benchmark against the benchmark."""
-    return capm_of(monthly_returns_of(spark, data_dir), BENCHMARK)
+    return perf.capm(monthly_returns_of(spark, data_dir), BENCHMARK)
 
 
 def cumulative_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +97,12 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deepest drawdown per symbol and the month-end it was reached."""
-    return max_drawdown_of(wealth_paths(monthly_returns_of(spark, data_dir)))
+    return perf.max_drawdown(wealth_paths(monthly_returns_of(spark, data_dir)))
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of each symbol's monthly returns."""
-    return box_summary_of(monthly_returns_of(spark, data_dir))
+    return perf.box_summary(monthly_returns_of(spark, data_dir))
 
 
 def performance_report(spark: SparkSession, data_dir: str,
@@ -119,7 +116,7 @@ def performance_report(spark: SparkSession, data_dir: str,
 def performance_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance figures of listed companies beside name, market, sector and market cap."""
     report = performance_of(monthly_returns_of(spark, data_dir))
-    firms = company_view_of(_companies(spark, data_dir))
+    firms = company_view_of(clean_company_list(spark, data_dir))
     joined = report.join(firms, "symbol", "inner")
     return joined.select("symbol", "stock_mkt_name", "company_name", "sector", "mkt_cap_usd",
                          "ann_return", "ann_stdev", "sharpe", "beta", "max_drawdown")
