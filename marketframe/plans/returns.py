@@ -38,6 +38,8 @@ from .constants import (BENCHMARK_FIRST_DAY, COMPLETENESS_THRESHOLD, MAXGAP, WIN
                         WINDOW_START)
 from .quotes import current_quotes_of
 
+WIDE_EXPORT = "monthly_returns_wide_csv"
+
 PRICE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
                              T.StructField("date", T.DateType()),
                              T.StructField("adj_close", T.DoubleType())])
@@ -232,7 +234,7 @@ def monthly_returns(spark: SparkSession, data_dir: str, workspace: Workspace | N
     ws = workspace or Workspace(spark)
     stored = ws.write(monthly_returns_of(spark, data_dir), "monthly_returns",
                       sort_by=["symbol", "date"])
-    export_wide(stored, ws.path("monthly_returns_wide_csv"))
+    export_wide(stored, ws.new_version_path(WIDE_EXPORT))
     return stored
 
 
@@ -240,7 +242,7 @@ def export_returns_wide(spark: SparkSession, data_dir: str,
                         workspace: Workspace | None = None) -> DataFrame:
     """Export monthly returns as one wide CSV file and read the file back, long."""
     ws = workspace or Workspace(spark)
-    return export_wide(monthly_returns_of(spark, data_dir), ws.path("monthly_returns_wide_csv"))
+    return export_wide(monthly_returns_of(spark, data_dir), ws.new_version_path(WIDE_EXPORT))
 
 
 def monthly_returns_screened(spark: SparkSession, data_dir: str) -> DataFrame:

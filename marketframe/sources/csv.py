@@ -77,13 +77,14 @@ def read_price_export(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 
 
 def write_wide_csv(df: DataFrame, path: str, first: str = "date", na: str = "NA") -> None:
-    """Write a wide table as one CSV file: header, then rows in ``first`` order.
+    """Write a wide table as one CSV file into the new folder ``path``: header, then
+    rows in ``first`` order.
 
     The header's first field is empty, as spreadsheet exports of a table with
     row names have it; missing values are written as ``na``.
     """
     renamed = df.withColumnRenamed(first, "")
-    (renamed.orderBy(F.col("``")).coalesce(1).write.mode("overwrite")
+    (renamed.orderBy(F.col("``")).coalesce(1).write.mode("errorifexists")
      .options(header=True, nullValue=na, dateFormat="yyyy-MM-dd", emptyValue="",
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))

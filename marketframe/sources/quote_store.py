@@ -1,32 +1,37 @@
 """The keyed quotes table: latest delivered version of each ``(ticker, date)``.
 
-The table is Parquet partitioned by year.  A merge rewrites only the years a
-batch touches: it reads those partitions, merges the batch into them with
-:func:`~marketframe.operators.versions.merge_latest`, stores the result in a
-staging table (cutting the lineage to the partitions being replaced) and then
-overwrites just those partitions.  A ledger table records the merged batch
-ids after each successful merge.
+The table is stored by year.  Every merge writes one new *generation* folder
+holding only the years the batch touches (read, merged with
+:func:`~marketframe.operators.versions.merge_latest`, written partitioned by
+year), then a small manifest naming, for every year, the generation that
+holds its current rows.  Readers follow the newest manifest.  Nothing is
+rewritten in place or deleted: a merge that dies before its manifest leaves
+an unused generation, and the table stays as it was.
 
 Merging is idempotent and order-free: a row never replaces a version with a
 later ``(ingested_at, batch_id)``.  A run stopped midway is simply started
 again: re-merging batches already applied changes nothing, and batches not
-yet in the ledger are picked up.
+yet in the ledger of merged batch ids are picked up.  One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.versions import latest_versions, merge_latest
-from .tables import QUOTE_COLUMNS
+from .tables import QUOTES, QUOTE_COLUMNS, SCHEMAS
 from .workspace import Workspace
 
 QUOTE_KEY = ("ticker", "date")
 VERSION_ORDER = ("ingested_at", "batch_id")
 PARTITION = "year"
+GENERATION = re.compile(r"^g(\d{6})$")
+MANIFEST = re.compile(r"^m(\d{6})\.json$")
 
 
 class QuoteStore:
@@ -39,14 +44,35 @@ class QuoteStore:
         self.table = table
         self.ledger = ledger
 
+    @property
+    def _dir(self) -> str:
+        return self.ws.path(self.table)
+
+    def manifest(self) -> dict[str, str] | None:
+        """Year -> generation folder of the newest complete manifest, or None."""
+        names = [n for n in self.ws.list_dir(f"{self._dir}/_manifests") if MANIFEST.match(n)]
+        for name in sorted(names, reverse=True):
+            try:
+                return json.loads(self.ws.read_text(f"{self._dir}/_manifests/{name}"))
+            except ValueError:
+                continue
+        return None
+
     def exists(self) -> bool:
-        return self.ws.exists(self.table)
+        return self.manifest() is not None
+
+    def _read_years(self, manifest: dict[str, str], years) -> DataFrame:
+        paths = [f"{self._dir}/{manifest[str(y)]}" for y in sorted(years)]
+        df = self.spark.read.schema(SCHEMAS[QUOTES]).parquet(*paths) if paths else \
+            self.spark.createDataFrame([], SCHEMAS[QUOTES])
+        return df.select(*QUOTE_COLUMNS)
 
     def read(self) -> DataFrame:
-        """Current quotes in feed column order (the partition column dropped)."""
-        if not self.exists():
-            raise FileNotFoundError(self.ws.path(self.table))
-        return self.ws.read(self.table).select(*QUOTE_COLUMNS)
+        """Current quotes in feed column order."""
+        manifest = self.manifest()
+        if manifest is None:
+            raise FileNotFoundError(self._dir)
+        return self._read_years(manifest, [int(y) for y in manifest])
 
     def merged_batches(self) -> DataFrame:
         if self.ws.exists(self.ledger):
@@ -64,19 +90,23 @@ class QuoteStore:
         years = [r[0] for r in batch.select(F.year("date").alias(PARTITION)).distinct().collect()]
         if not years:
             return 0
-        incoming = latest_versions(batch, QUOTE_KEY, VERSION_ORDER) \
-            .withColumn(PARTITION, F.year("date"))
-        if self.exists():
-            current = self.ws.read(self.table).where(F.col(PARTITION).isin(years))
-            merged = merge_latest(current, incoming, QUOTE_KEY, VERSION_ORDER)
-            # Stage the merged partitions first: the overwrite below must not
-            # read the files it replaces.
-            merged = self.ws.write(merged, f"_staging_{uuid.uuid4().hex[:8]}")
-        else:
-            merged = incoming
-        (merged.repartition(PARTITION).sortWithinPartitions(*QUOTE_KEY).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(self.ws.path(self.table)))
+        incoming = latest_versions(batch, QUOTE_KEY, VERSION_ORDER)
+        manifest = self.manifest() or {}
+        held = [y for y in years if str(y) in manifest]
+        merged = incoming
+        if held:
+            merged = merge_latest(self._read_years(manifest, held), incoming, QUOTE_KEY,
+                                  VERSION_ORDER)
+        numbers = [int(m.group(1)) for m in map(GENERATION.match, self.ws.list_dir(self._dir)) if m]
+        number = (max(numbers) + 1) if numbers else 1
+        generation = f"g{number:06d}"
+        (merged.withColumn(PARTITION, F.year("date")).repartition(PARTITION)
+         .sortWithinPartitions(*QUOTE_KEY).write.mode("errorifexists")
+         .partitionBy(PARTITION).parquet(f"{self._dir}/{generation}"))
+        updated = dict(manifest)
+        updated.update({str(y): f"{generation}/{PARTITION}={y}" for y in years})
+        self.ws.write_text(f"{self._dir}/_manifests/m{number:06d}.json",
+                           json.dumps(updated, sort_keys=True))
         if record:
             ids = batch.select("batch_id").distinct()
             self.ws.write(ids.join(self.merged_batches(), "batch_id", "left_anti"),

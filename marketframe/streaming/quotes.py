@@ -52,10 +52,8 @@ def listing_range_stream(quotes: DataFrame) -> DataFrame:
 def run_listing_range(spark: SparkSession, source: str, workspace: Workspace,
                       available_now: bool = True, name: str = "listing_range_stream"):
     """Start the listing-range stream; each micro-batch replaces the result table."""
-    out = workspace.path(name)
-
     def replace(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        workspace.write(batch, name)
 
     writer = (listing_range_stream(quote_stream(spark, source)).writeStream
               .outputMode("complete").foreachBatch(replace)

@@ -171,7 +171,7 @@ def test_export_round_trip(spark):
     long = returns.export_returns_wide(spark, path, ws)
     direct = returns.monthly_returns_of(spark, path).select("date", "symbol", "ret")
     assert_same_rows([tuple(r) for r in long.collect()], [tuple(r) for r in direct.collect()])
-    text = spark.read.text(ws.path("monthly_returns_wide_csv")).collect()
+    text = spark.read.text(ws.current_path(returns.WIDE_EXPORT)).collect()
     header = text[0].value.split(",")
     assert header[0] in ("", '""') and header[1:] == sorted(header[1:])
     assert any("NA" in r.value.split(",") for r in text[1:])
