@@ -37,3 +37,22 @@ def test_latest_versions_aggregate_before_shuffle(spark):
     # the latest-version aggregate runs partially before its shuffle on (ticker, date)
     assert "partial_max" in plan
     assert "hashpartitioning(ticker" in plan
+
+
+RISKY = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def test_no_cross_products_or_nested_loops(spark):
+    path = data_dir("sf0.001")
+    jobs = [companies.coverage_report, companies.listed_not_quoted_null_aware,
+            companies.quoted_not_listed_null_aware, companies.all_tickers,
+            companies.coverage_by_market, companies.dual_listed_symbols,
+            quotes.listing_range_ordered, quotes.first_listed_tickers, quotes.last_listed_tickers,
+            quotes.first_rows, quotes.approx_return_quantiles, returns.month_end_price_grid,
+            returns.gap_fill_report, returns.panel_corner, returns.drop_last_rows,
+            returns.monthly_returns_calendar_count, returns.monthly_returns_latest_version,
+            report.performance_with_company, report.max_drawdown]
+    for job in jobs:
+        plan = _plan(job(spark, path))
+        found = [r for r in RISKY if r in plan]
+        assert not found, f"{job.__name__}: {found}"
