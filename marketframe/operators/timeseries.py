@@ -54,7 +54,13 @@ def completeness(prices: DataFrame, n_periods: Column, threshold: float = 0.99,
 
 def dedupe_mean(prices: DataFrame, key: Sequence[str] = ("symbol", "date"),
                 value: str = "adj_close") -> DataFrame:
-    """One row per key: ``n_values`` rows and their mean, null if any is null."""
+    """One row per key: ``n_values`` rows and their mean, null if any is null.
+
+    On window prices this runs after the distinct over ``(symbol, date,
+    price)``.  That first shuffle spreads one hot symbol-day over many tasks
+    by price (a natural salt); this aggregate's shuffle then carries only
+    partial counts and sums, so no task receives a hot day's rows.
+    """
     return prices.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_values"),
         mean_if_complete(value).alias(value),
