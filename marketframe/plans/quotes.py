@@ -113,8 +113,16 @@ def audit_quote_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` current quotes in key order, as a load check."""
-    current = current_quotes_of(MarketData(spark, data_dir).quotes)
+    """The first ``n`` current quotes in key order, as a load check.
+
+    The ``n`` smallest keys are found from the two key columns alone; only
+    their versions are then resolved, so the full rows of the feed are never
+    shuffled.  The key list (at most ``n`` rows) is broadcast.
+    """
+    quotes = MarketData(spark, data_dir).quotes
+    keys = quotes.select("ticker", "date").distinct().orderBy("ticker", "date").limit(n)
+    wanted = quotes.join(F.broadcast(keys), ["ticker", "date"], "left_semi")
+    current = current_quotes_of(wanted)
     top = top_rows(current.select("ticker", "date", "adj_close"),
                    [F.col("ticker"), F.col("date")], n)
     return top.select("position", "ticker", "date", "adj_close")
