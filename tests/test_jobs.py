@@ -197,3 +197,21 @@ def test_stream_upsert_over_several_micro_batches(spark, tmp_path):
     streaming.run_quote_upsert(spark, str(flat), ws, max_files_per_trigger=1).awaitTermination()
     expected = duck(path).execute(QUOTE_UPSERT_SQL).fetchall()
     assert_same_rows([tuple(r) for r in QuoteStore(ws).read().collect()], expected)
+
+
+def test_pivot_prices_wide_against_daily_means(spark):
+    from marketframe.plans.reference_sql import DEDUPE_PRICES_MEAN_SQL
+
+    path = data_dir("odd")
+    wide = returns.pivot_prices_wide(spark, path)
+    daily = duck(path).execute(DEDUPE_PRICES_MEAN_SQL).fetchall()
+    means = {(s, d): p for s, d, _, p in daily}
+    symbols = sorted({s for s, _ in means})
+    assert wide.columns == ["date"] + symbols
+    rows = wide.collect()
+    assert sorted(r.date for r in rows) == sorted({d for _, d in means})
+    for r in rows:
+        for s in symbols:
+            expected = means.get((s, r.date))
+            got = r[s]
+            assert (got is None and expected is None) or got == pytest.approx(expected, rel=1e-12)
