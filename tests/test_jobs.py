@@ -1,4 +1,4 @@
-"""Jobs without a reference query: checked by brute force, bounds and round trips."""
+"""Jobs whose result has no DuckDB statement: checked by brute force, bounds and round trips."""
 
 from __future__ import annotations
 
