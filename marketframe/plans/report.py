@@ -109,7 +109,7 @@ def performance_report(spark: SparkSession, data_dir: str,
                        workspace: Workspace | None = None) -> DataFrame:
     """One row of performance and risk figures per symbol; report table written."""
     ws = workspace or Workspace(spark)
-    report = performance_of(monthly_returns_of(spark, data_dir))
+    report = performance_of(monthly_returns_of(spark, data_dir, workspace=ws))
     return ws.write(report, "performance_report", key=["symbol"])
 
 
@@ -132,6 +132,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | Non
     ws = workspace or Workspace(spark)
     store = QuoteStore(ws)
     store.merge_pending(MarketData(spark, data_dir).quotes)
-    returns = monthly_returns_of(spark, data_dir, quotes="latest", current=store.read())
+    returns = monthly_returns_of(spark, data_dir, quotes="latest", current=store.read(),
+                                 workspace=ws)
     stored = ws.write(returns, "monthly_returns_latest", sort_by=["symbol", "date"])
     return ws.write(performance_of(stored), "performance_report_latest", key=["symbol"])

@@ -232,7 +232,7 @@ def export_wide(returns: DataFrame, path: str) -> DataFrame:
 def monthly_returns(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Monthly returns of every sufficiently complete symbol; table and wide CSV written."""
     ws = workspace or Workspace(spark)
-    stored = ws.write(monthly_returns_of(spark, data_dir), "monthly_returns",
+    stored = ws.write(monthly_returns_of(spark, data_dir, workspace=ws), "monthly_returns",
                       sort_by=["symbol", "date"])
     export_wide(stored, ws.new_version_path(WIDE_EXPORT))
     return stored
@@ -242,7 +242,8 @@ def export_returns_wide(spark: SparkSession, data_dir: str,
                         workspace: Workspace | None = None) -> DataFrame:
     """Export monthly returns as one wide CSV file and read the file back, long."""
     ws = workspace or Workspace(spark)
-    return export_wide(monthly_returns_of(spark, data_dir), ws.new_version_path(WIDE_EXPORT))
+    return export_wide(monthly_returns_of(spark, data_dir, workspace=ws),
+                       ws.new_version_path(WIDE_EXPORT))
 
 
 def monthly_returns_screened(spark: SparkSession, data_dir: str) -> DataFrame:
