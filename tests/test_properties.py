@@ -60,3 +60,36 @@ def test_latest_versions_matches_python(spark, rows, parts):
         if k not in expected or order(r) > order(expected[k]):
             expected[k] = r
     assert got == expected
+
+
+keys = st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), max_size=8)
+
+
+@settings(max_examples=25, deadline=None)
+@given(left=keys, right=keys)
+def test_not_in_matches_sql_semantics(spark, left, right):
+    from marketframe.operators.relational import not_in
+
+    ldf = spark.createDataFrame([(k,) for k in left], "k string")
+    rdf = spark.createDataFrame([(k,) for k in right], "k string")
+    got = sorted((r.k for r in not_in(ldf, "k", rdf, "k").collect()), key=str)
+    if not right:
+        expected = list(left)
+    elif None in right:
+        expected = []
+    else:
+        expected = [k for k in left if k is not None and k not in right]
+    assert got == sorted(expected, key=str)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(st.integers(0, 50), min_size=1, max_size=60, unique=True),
+       parts=st.integers(1, 6))
+def test_with_position_matches_sorted_order(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from marketframe.operators.relational import with_position
+
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    out = with_position(df, [F.col("v")], partitions=parts).collect()
+    assert sorted((r.position, r.v) for r in out) == list(enumerate(sorted(values), start=1))
