@@ -153,7 +153,8 @@ def reset_markets(spark: SparkSession, data_dir: str, workspace: Workspace | Non
 def audit_company_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-list key groups with several staged lines or a null symbol."""
     cleaned = clean_companies(map_staged(MarketData(spark, data_dir).listings))
-    return audit_primary_key(cleaned, COMPANY_KEY, null_checked=["symbol"])
+    return audit_primary_key(cleaned, COMPANY_KEY, null_checked=["symbol"]) \
+        .withColumnRenamed("n_rows", "n_lines")
 
 
 def audit_company_market_fk(spark: SparkSession, data_dir: str) -> DataFrame:
