@@ -92,6 +92,8 @@ def test_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     df = job(spark, path)
     con = duck(path)
-    expected = con.execute(sql).fetchall()
+    cursor = con.execute(sql)
+    assert [d[0].lower() for d in cursor.description] == [c.lower() for c in df.columns]
+    expected = cursor.fetchall()
     got = [tuple(r) for r in df.collect()]
     assert_same_rows(got, expected, df.columns)
