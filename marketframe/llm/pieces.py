@@ -1,0 +1,60 @@
+"""Encode the distinct pieces of texts once and reuse the result.
+
+Corpora repeat their words, so encoding each distinct piece once is far cheaper
+than encoding every text.  Callers cut texts only where the tokenizer can't
+merge across the cut; then a text's ids are its pieces' ids in a row.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Callable, Iterable
+from functools import lru_cache
+
+from tokenizers import Tokenizer
+
+#: Distinct pieces that one worker process remembers before it starts anew.
+REMEMBERED = 250_000
+
+
+@lru_cache(maxsize=4)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer stored in the file ``path``, without truncation and padding."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class PieceCache(dict):
+    """Maps a piece of text to what ``encode`` makes of it."""
+
+    def __init__(self, encode: Callable[[list], Iterable], limit: int = REMEMBERED):
+        super().__init__()
+        self.encode, self.limit = encode, limit
+
+    def fill(self, pieces: set) -> None:
+        """Make sure that every one of ``pieces`` is present."""
+        missing = pieces - self.keys()
+        if len(self) + len(missing) > self.limit:
+            self.clear()
+            missing = pieces
+        missing = list(missing)
+        self.update(zip(missing, self.encode(missing)))
+
+
+#: A single space between two characters that no tokenizer takes for white space.
+_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_SPACES = re.compile(r"\s\s|\A\s|\s\Z")
+
+
+def spaced_pieces(text: str) -> list[str]:
+    """Cut ``text`` before every single space between two visible characters.
+
+    A byte-level pattern joins a space only to what follows it, so ids never
+    span such a cut.  Longer runs of white space stay inside a piece.
+    """
+    head, *rest = _LONE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
+    return [head, *[" " + x for x in rest]]
