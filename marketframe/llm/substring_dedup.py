@@ -35,7 +35,7 @@ ANCHOR = 5
 #: Windows with an anchor that counts more than this are dealt one by one.
 COMMON = 100
 #: Blocks of documents and shards, for each shuffle partition.
-SPREAD = 4
+SPREAD = 2
 NO_ID = (1 << 63) - 1
 
 
