@@ -7,11 +7,12 @@ either collection is the key of one hash table.  So ``2 * KEYS`` keys fill
 minhashes.  Documents that meet in a table are candidates, and every link is
 confirmed on the full sets.
 
-Texts with equal sets form one class and are handled as one.  Within a table's
-bucket, classes are first compared with the bucket's smallest one only.  What
-that leaves in separate components is then compared pair by pair, so large
-groups of copies are joined without comparing all their pairs and no link
-between different components is passed over.
+Texts with equal sets form one class and are handled as one.  In a table's
+bucket of few classes, all pairs are compared.  In a larger one, classes are
+compared with one of them, the hub, which joins large groups of copies without
+comparing all their pairs.  That is repeated with other hubs, for buckets that
+still hold several components, until it finds no further link.  Every class
+meets a new hub in each of its tables each time.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ KEYS, EACH = 8, 2
 #: Two sketches of 64 bits from sets that are 0.8 alike differ in 6 bits on average; over 22
 #: differ with a probability below one in a million.
 MOST_BITS = 22
+#: Classes in a bucket whose pairs are all compared.
+FEW = 8
 _RANDOM = np.random.default_rng(20).integers(1 << 62, size=(2, 2 * KEYS * EACH), dtype=np.uint64)
 
 
@@ -114,13 +117,35 @@ def _full_sets(documents: DataFrame, size: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the stored ``pairs`` (a, b) whose full sets are alike enough."""
     left = sets.select(F.col("id").alias("a"), F.col("codes").alias("_left"))
-    right = sets.select(F.col("id").alias("b"), F.col("codes").alias("_right"))
+    wanted = small(pairs.select("b").distinct())
+    right = sets.select(F.col("id").alias("b"), F.col("codes").alias("_right")).join(wanted, "b")
     both = F.size(F.array_intersect("_left", "_right"))
     return (left.join(small(pairs), "a").join(right, "b")
             .filter(100 * both >= percent * (F.size("_left") + F.size("_right") - both))
             .select("a", "b"))
 
 
+def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket in different components whose sizes and sketches allow a link."""
+    x, y = left.alias("x"), right.alias("y")
+    return (
+        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+               & (100 * F.least("x.n_shingles", "y.n_shingles")
+                  >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+               & (F.bit_count(F.col("x._sketch").bitwiseXOR(F.col("y._sketch"))) <= MOST_BITS))
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
+
+
+def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each class with the hub of every larger bucket; each turn picks other hubs."""
+    many = members.filter(F.col("_size") > FEW).join(small(own), "id")
+    first = F.struct(F.xxhash64("id", F.lit(turn)).alias("_order"), "id", "component", "n_shingles", "_sketch")
+    hubs = (many.groupBy("bucket").agg(F.min(first).alias("hub"), F.min("component").alias("_low"),
+                                       F.max("component").alias("_high"))
+            .filter("_low < _high").select("bucket", "hub.*"))
+    return _candidates(many, hubs, percent)
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
                     workspace: Workspace | None = None) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose sets of word runs are alike.
@@ -142,42 +167,30 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     tables = [F.xxhash64(F.lit(i * KEYS + j), F.col("_keys")[i], F.col("_keys")[KEYS + j])
               for i in range(KEYS) for j in range(KEYS)]
     placed = classes.select("id", F.explode(F.array(*tables)).alias("bucket"))
-    shared = (placed.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
-              .filter("hub < _last").select("bucket", "hub"))
+    shared = (placed.groupBy("bucket").agg(F.count("*").alias("_size")).filter("_size > 1"))
     members = work.write(placed.join(shared, "bucket"), "members")
 
-    pairs = work.write(members.filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-                       .distinct(), "pairs")
     met = work.write(members.select("id").distinct(), "met")
     wanted = work.write(classes.join(small(met), "id").select("doc_id").distinct(), "wanted")
     sets = work.write(_full_sets(documents.select("doc_id", "text").join(small(wanted), "doc_id"), size), "sets")
     if sets.select("id").distinct().count() < sets.count():
         # Some rows are repeated: one copy of each set is enough.
         sets = work.write(sets.groupBy("id").agg(F.first("codes").alias("codes")), "sets")
-    links = work.write(_confirmed(pairs, sets, percent), "links")
-    joined = work.write(connected_components(links, work, "stars"), "joined")
-
-    # Pairs of different components that share a bucket, and were not compared yet.
-    own = work.write(
-        classes.select("id", "n_shingles", "_sketch").join(small(met), "id")
-        .join(small(joined), "id", "left")
-        .withColumn("component", F.coalesce("component", "id")), "own")
-    labelled = members.select("id", "bucket").join(small(own), "id")
-    mixed_buckets = (labelled.groupBy("bucket")
-                     .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                     .filter("_low < _high").select("bucket"))
-    open_members = work.write(labelled.join(mixed_buckets, "bucket"), "open")
-    x, y = open_members.alias("x"), open_members.alias("y")
-    rest = work.write(
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
-               & (F.col("x.component") < F.col("y.component"))
-               & (100 * F.least("x.n_shingles", "y.n_shingles")
-                  >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-               & (F.bit_count(F.col("x._sketch").bitwiseXOR(F.col("y._sketch"))) <= MOST_BITS))
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-        .distinct().join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = work.write(_confirmed(rest, sets, percent), "more")
-    final = work.write(connected_components(links.unionByName(more), work, "all_stars"), "final")
+    own = work.write(classes.select("id", "n_shingles", "_sketch").join(small(met), "id")
+                     .withColumn("component", F.col("id")), "own")
+    few = members.filter(F.col("_size") <= FEW).join(small(own), "id")
+    pairs = _candidates(few, few, percent).unionByName(_hub_pairs(members, own, percent, 0))
+    links, turn = work.write(_confirmed(work.write(pairs.distinct(), "pairs"), sets, percent), "links"), 0
+    while True:
+        final = work.write(connected_components(links, work, "stars"), "final")
+        turn += 1
+        own = work.write(own.drop("component").join(small(final), "id", "left")
+                         .withColumn("component", F.coalesce("component", "id")), "own")
+        pairs = work.write(_hub_pairs(members, own, percent, turn).distinct(), "pairs")
+        more = work.write(_confirmed(pairs, sets, percent), "more")
+        if not more.limit(1).count():
+            break
+        links = work.write(links.unionByName(more), "links")
 
     grouped = classes.select("id", "doc_id").join(small(final), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
