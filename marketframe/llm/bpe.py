@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .pieces import PieceCache, load_tokenizer
+from .pieces import PieceCache, encode_pieces, load_tokenizer
 from .words import parts_of
 
 _AFTER_WORD = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
@@ -68,9 +68,10 @@ class Codec:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _encode_fragments(self, fragments: list[bytes]) -> Iterator[list[int]]:
-        for e in self.tokenizer.encode_batch([f.decode() for f in fragments],
-                                             add_special_tokens=False):
-            yield e.ids
+        def plain(text: str) -> str | None:
+            return text.lower() if text.isascii() and text.isalpha() else None
+
+        return encode_pieces(self.tokenizer, [f.decode() for f in fragments], plain)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[tuple[str, str, int]]:
         cut = [self.cut(w) for w in words]

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 #: Distinct pieces that one worker process remembers before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 
 @lru_cache(maxsize=4)
@@ -45,6 +45,22 @@ class PieceCache(dict):
         self.update(zip(missing, self.encode(missing)))
 
 
+def encode_pieces(tokenizer: Tokenizer, pieces: list[str],
+                  plain: Callable[[str], str | None]) -> Iterator[list[int]]:
+    """Ids of each piece.
+
+    ``plain`` gives a piece in the characters of the vocabulary if the tokenizer
+    neither changes nor splits it, else None.  Such pieces go straight to the merge
+    rules, which takes about half the time.
+    """
+    ready = [plain(p) for p in pieces]
+    others = iter(tokenizer.encode_batch([p for p, r in zip(pieces, ready) if r is None],
+                                         add_special_tokens=False))
+    merge = tokenizer.model.tokenize
+    for own in ready:
+        yield next(others).ids if own is None else [t.id for t in merge(own)]
+
+
 #: A single space between two characters that no tokenizer takes for white space.
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = re.compile(r"\s\s|\A\s|\s\Z")

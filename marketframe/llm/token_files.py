@@ -11,6 +11,8 @@ bits, without a table of 64-bit offsets.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.workspace import Workspace
-from .pieces import PieceCache, load_tokenizer, spaced_pieces
+from .bpe import byte_values
+from .pieces import PieceCache, encode_pieces, load_tokenizer, spaced_pieces
 from .words import parts_of
 
 #: Every so many set bits, the index keeps the position of one.
@@ -96,13 +99,40 @@ BLOCKS = T.StructType([
     T.StructField("high", T.BinaryType())])
 
 
+#: Characters by which a byte-level vocabulary writes bytes, by the Latin-1 character of the byte.
+_WRITTEN = {byte: character for character, byte in byte_values().items()}
+
+
+def _as_bytes(piece: str) -> str | None:
+    """A word of Latin letters, maybe after a space, in the characters of a byte-level vocabulary."""
+    if not piece.removeprefix(" ").isalpha():
+        return None
+    if piece.isascii():
+        return piece.replace(" ", _WRITTEN[32])
+    return piece.encode().decode("latin-1").translate(_WRITTEN) if max(piece) < "\u0250" else None
+
+
+#: A word at the start of a piece.  The tokenizer's pattern starts afresh after it.
+_WORD = re.compile(r" ?[^\W\d_]+")
+
+
 def _ids_of(tokenizer: str) -> PieceCache:
     """Cache from pieces to their ids as little-endian 32-bit integers."""
     if tokenizer not in _caches:
         own = load_tokenizer(tokenizer)
-        _caches[tokenizer] = PieceCache(lambda pieces: (
-            np.array(e.ids, dtype="<u4").tobytes()
-            for e in own.encode_batch(pieces, add_special_tokens=False)))
+        parts = PieceCache(lambda pieces: (
+            struct.pack(f"<{len(ids)}I", *ids) for ids in encode_pieces(own, pieces, _as_bytes)))
+        special = [t.content for t in own.get_added_tokens_decoder().values()]
+
+        def encode(pieces: list[str]) -> Iterator[bytes]:
+            cuts = [m.end() if (m := _WORD.match(p)) and not any(s in p for s in special) else 0
+                    for p in pieces]
+            split = [(p[:c], p[c:]) for p, c in zip(pieces, cuts)]
+            parts.fill({x for pair in split for x in pair})
+            for head, rest in split:
+                yield parts[head] + parts[rest]
+
+        _caches[tokenizer] = PieceCache(encode)
     return _caches[tokenizer]
 
 
