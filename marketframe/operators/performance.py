@@ -160,15 +160,24 @@ def capm_aggregates(a: Column, b: Column, scale: int = SCALE) -> list[Column]:
     ]
 
 
+#: An unexplained share of variance up to this is rounding error.
+EXACT_FIT = 1e-12
+
+
 def capm_measures(scale: int = SCALE) -> dict[str, Column]:
     """Single-factor measures, by name, from the columns of :func:`capm_aggregates`."""
     n = F.col("n_pairs")
     beta = F.try_divide(F.col("_cov"), F.col("_vb"))
     alpha = F.col("_ma") - beta * F.col("_mb")
+    # Rounding can carry an exact fit slightly past 1; its t value has a zero denominator.
     corr = F.try_divide(F.col("_cov"), F.sqrt(F.col("_va")) * F.sqrt(F.col("_vb")))
+    corr = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
     r2 = F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_va") * F.col("_vb"))
-    t = corr * F.sqrt(F.try_divide((n - 2).cast("double"), F.lit(1.0) - corr * corr))
-    p = F.when(n > 2, t_two_sided_pvalue(t, n - 2))
+    r2 = F.when(r2.isNotNull(), F.least(F.lit(1.0), r2))
+    unexplained = F.lit(1.0) - corr * corr
+    t = F.when(unexplained > EXACT_FIT,
+               corr * F.sqrt(F.try_divide((n - 2).cast("double"), unexplained)))
+    p = F.when((n > 2) & t.isNotNull(), t_two_sided_pvalue(t, n - 2))
     ann_a, ann_b = annualize(F.col("_pa"), n, scale), annualize(F.col("_pb"), n, scale)
     premium = ann_a - ann_b
     return {

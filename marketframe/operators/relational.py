@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.workspace import Workspace
+
 
 def distinct_values(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """The distinct values of one column (map-side deduplicated before the shuffle)."""
@@ -69,12 +71,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     Rows are range-partitioned and sorted on ``order``; the id Spark assigns
     within each sorted partition gives the local rank, and a prefix sum of the
     per-partition counts (one row per partition) gives each partition's
-    offset.  ``order`` must be a total order for positions to be unique.
+    offset.  The sorted rows are stored first: range borders come from a sample,
+    so counts and rows must stem from one and the same partitioning.
+    ``order`` must be a total order for positions to be unique.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
+    ranked = Workspace(spark).write(ranked, "ranked")
     ranked = ranked.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -20,7 +20,7 @@ from ..operators.relational import rows_at_extreme, with_position
 from ..operators.timeseries import period_returns
 from ..operators.versions import latest_versions
 from ..sources.quote_store import QUOTE_KEY, VERSION_ORDER, QuoteStore
-from ..sources.tables import QUOTES, SOURCE_TABLES, MarketData
+from ..sources.tables import QUOTES, SOURCE_TABLES, MarketData, table_path
 from ..sources.workspace import Workspace
 from .companies import company_view_of, clean_company_list
 from .constants import PRIMARY_MARKET, SYMBOL_LENGTH
@@ -46,9 +46,12 @@ def quote_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of each source table, as a check after every load."""
-    md = MarketData(spark, data_dir)
-    return row_and_column_counts({name: md.table(name) for name in SOURCE_TABLES})
+    """Row and column counts of each source table, as a check after every load.
+
+    The files' own schemas are read, so a column added to a file is counted.
+    """
+    return row_and_column_counts(
+        {name: spark.read.parquet(table_path(data_dir, name)) for name in SOURCE_TABLES})
 
 
 def listing_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import shared_dir
@@ -122,8 +123,9 @@ class Workspace:
         ``mode="overwrite"`` replaces the table as a whole by a new version;
         ``"append"`` adds files to the current version.  ``sort_by`` orders
         rows inside each file, which keeps Parquet min/max statistics tight
-        for later key lookups.  With ``key`` the stored table is checked for
-        duplicate or null keys.
+        for later key lookups.  With ``key`` the rows are stored aside and checked
+        for duplicate or null keys before they become part of the table, so a
+        failed check leaves the table as it was.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError("mode must be 'overwrite' or 'append'")
@@ -131,17 +133,26 @@ class Workspace:
             df = df.sortWithinPartitions(*sort_by)
         target = self.current_path(name) if mode == "append" else None
         if target is None:
-            target, save_mode = self.new_version_path(name), "errorifexists"
-        else:
-            save_mode = "append"
-        writer = df.write.mode(save_mode)
+            target = self.new_version_path(name)
+            # Readers don't take an unchecked folder for a version of the table.
+            first = f"{self.path(name)}/unchecked-{uuid.uuid4().hex[:12]}" if key else target
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(first)
+            if key:
+                check_key(self.spark.read.parquet(first), key, name)
+                source, fs = self.fs_path(first)
+                if not fs.rename(source, self.fs_path(target)[0]):
+                    raise OSError(f"could not move {first} to {target}")
+            return self.spark.read.parquet(target)
+        if key:
+            check_key(self.spark.read.parquet(target).select(*key).unionByName(df.select(*key)), key, name)
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        stored = self.spark.read.parquet(target)
-        if key:
-            check_key(stored, key, name)
-        return stored
+        return self.spark.read.parquet(target)
 
     def create(self, name: str, schema: T.StructType) -> DataFrame:
         """Declare an empty table with ``schema`` (a new version if it exists)."""
@@ -180,9 +191,13 @@ class Workspace:
 
 
 def check_key(df: DataFrame, key: Sequence[str], name: str = "table") -> None:
-    """Raise ``KeyViolation`` if ``key`` repeats or is null anywhere in ``df``."""
-    from ..operators.quality import audit_primary_key
+    """Raise ``KeyViolation`` if ``key`` repeats or is null anywhere in ``df``.
 
-    bad = audit_primary_key(df, key).limit(1).collect()
+    Only the key columns are read, and rows are counted before the shuffle.
+    """
+    missing = F.lit(False)
+    for column in key:
+        missing = missing | F.col(column).isNull()
+    bad = df.groupBy(*key).agg(F.count("*").alias("n_rows")).filter(missing | (F.col("n_rows") > 1)).limit(1).collect()
     if bad:
         raise KeyViolation(f"{name}: key {tuple(key)} violated, e.g. {bad[0].asDict()}")

@@ -140,6 +140,26 @@ def test_with_position_is_consecutive(spark):
     assert [r.k for r in out] == sorted(r.k for r in out)
 
 
+def test_with_position_numbers_many_wide_rows_once(spark):
+    df = spark.range(0, 30_000).select(
+        (F.col("id") * 7919 % 30_011).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    out = with_position(df, [F.col("k")], partitions=16)
+    found = out.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(found) == (1, 30_000, 30_000)
+    assert out.filter("position < 4").count() == 3
+
+
+def test_exact_multiples_of_the_benchmark_have_no_p_value(spark):
+    from marketframe.operators.performance import capm_aggregates, capm_measures
+    returns = [0.013, -0.021, 0.007, 0.034, -0.011, 0.002, 0.019, -0.005]
+    rows = [(f"S{k}", k / 7 * r, r) for k in range(1, 30) for r in returns]
+    df = spark.createDataFrame(rows, "symbol string, a double, b double")
+    measures = capm_measures()
+    out = (df.groupBy("symbol").agg(*capm_aggregates(F.col("a"), F.col("b")))
+           .select(measures["correlation"].alias("r"), measures["correlation_p"].alias("p")).collect())
+    assert len(out) == 29 and all(x.p is None and -1 <= x.r <= 1 for x in out)
+
+
 def test_drop_last_rows_removes_one_copy(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", None), ("b", None), ("b", 2.0)], "s string, v double")
     out = drop_last_rows(df, [F.col("s").desc(), F.col("v").desc_nulls_first()])

@@ -61,3 +61,22 @@ def test_last_rows_and_align(spark):
     both = sorted(map(tuple, align_series(a, b).collect()), key=lambda r: r[0])
     assert both == [(1, 0.1, None), (2, 0.2, 0.5), (3, None, 0.6)]
     assert [r.date for r in last_rows(a, [F.col("date").desc()], 1).collect()] == [2]
+
+
+def test_failed_key_check_keeps_the_table(spark):
+    import pytest
+    from marketframe.sources.workspace import KeyViolation, Workspace
+    work = Workspace(spark)
+    work.write(spark.createDataFrame([("a",), ("b",)], "k string"), "keyed", key=["k"])
+    for bad in ([("c",), ("c",)], [(None,)]):
+        with pytest.raises(KeyViolation):
+            work.write(spark.createDataFrame(bad, "k string"), "keyed", key=["k"])
+    assert sorted(r.k for r in work.read("keyed").collect()) == ["a", "b"]
+
+
+def test_row_counts_include_added_columns(spark, tmp_path):
+    from marketframe.plans.quotes import table_row_counts
+    from marketframe.sources.tables import SOURCE_TABLES
+    for name in SOURCE_TABLES:
+        spark.range(3).selectExpr("id as first", "id as added").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert {(r.n_rows, r.n_columns) for r in table_row_counts(spark, str(tmp_path)).collect()} == {(3, 2)}
