@@ -9,10 +9,10 @@ confirmed on the full sets.
 
 Texts with equal sets form one class and are handled as one.  In a table's
 bucket of few classes, all pairs are compared.  In a larger one, classes are
-compared with one of them, the hub, which joins large groups of copies without
-comparing all their pairs.  That is repeated with other hubs, for buckets that
-still hold several components, until it finds no further link.  Every class
-meets a new hub in each of its tables each time.
+first compared with about one of them, the hub, then with some more, which joins
+large groups of copies without comparing all their pairs.  What is left is
+exact: where a bucket still holds several components, every class outside the
+largest is compared with all classes of the others, so no link is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ KEYS, EACH = 8, 2
 MOST_BITS = 22
 #: Classes in a bucket whose pairs are all compared.
 FEW = 8
+#: Expected hubs of a larger bucket, turn by turn.  None: every class outside its largest component.
+HUBS = (1, 16, None)
 _RANDOM = np.random.default_rng(20).integers(1 << 62, size=(2, 2 * KEYS * EACH), dtype=np.uint64)
 
 
@@ -136,14 +138,20 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
 
 
-def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of each class with the hub of every larger bucket; each turn picks other hubs."""
+def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | None) -> DataFrame:
+    """Pairs of larger buckets between a hub and the classes of other components.
+
+    Hubs are drawn from outside the bucket's largest component, about ``hubs`` for each or all.
+    """
     many = members.filter(F.col("_size") > FEW).join(small(own), "id")
-    first = F.struct(F.xxhash64("id", F.lit(turn)).alias("_order"), "id", "component", "n_shingles", "_sketch")
-    hubs = (many.groupBy("bucket").agg(F.min(first).alias("hub"), F.min("component").alias("_low"),
-                                       F.max("component").alias("_high"))
-            .filter("_low < _high").select("bucket", "hub.*"))
-    return _candidates(many, hubs, percent)
+    largest = (many.groupBy("bucket", "component").agg(F.count("*").alias("_classes"))
+               .groupBy("bucket").agg(F.count("*").alias("_components"),
+                                      F.max(F.struct("_classes", "component")).alias("_largest"))
+               .filter("_components > 1").select("bucket", F.col("_largest.component").alias("_largest")))
+    drawn = many.join(largest, "bucket").filter("component <> _largest")
+    if hubs is not None:
+        drawn = drawn.filter(F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 20)) * F.col("_size") < hubs << 20)
+    return _candidates(many, drawn, percent)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
@@ -179,18 +187,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     own = work.write(classes.select("id", "n_shingles", "_sketch").join(small(met), "id")
                      .withColumn("component", F.col("id")), "own")
     few = members.filter(F.col("_size") <= FEW).join(small(own), "id")
-    pairs = _candidates(few, few, percent).unionByName(_hub_pairs(members, own, percent, 0))
-    links, turn = work.write(_confirmed(work.write(pairs.distinct(), "pairs"), sets, percent), "links"), 0
-    while True:
+    links = work.write(_confirmed(work.write(_candidates(few, few, percent).distinct(), "pairs"), sets, percent),
+                       "links")
+    for hubs in HUBS:
         final = work.write(connected_components(links, work, "stars"), "final")
-        turn += 1
         own = work.write(own.drop("component").join(small(final), "id", "left")
                          .withColumn("component", F.coalesce("component", "id")), "own")
-        pairs = work.write(_hub_pairs(members, own, percent, turn).distinct(), "pairs")
-        more = work.write(_confirmed(pairs, sets, percent), "more")
-        if not more.limit(1).count():
-            break
-        links = work.write(links.unionByName(more), "links")
+        pairs = work.write(_hub_pairs(members, own, percent, hubs).distinct(), "pairs")
+        links = work.write(links.unionByName(_confirmed(pairs, sets, percent)), "links")
+    final = work.write(connected_components(links, work, "stars"), "final")
 
     grouped = classes.select("id", "doc_id").join(small(final), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))

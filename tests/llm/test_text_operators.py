@@ -184,3 +184,26 @@ def test_near_duplicates(spark, rows):
     assert kept.columns == df.columns and kept.filter("doc_id >= 100").count() == 1
     assert kept.filter("doc_id = 4").count() == 1
     assert near_dedup.near_duplicates(df.limit(0), 2).count() == 0
+
+
+def test_near_duplicates_in_large_buckets(spark):
+    """Made-up variants of one text, some linked and some not, against all pairs."""
+    rng = np.random.default_rng(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(90):
+        own = list(base)
+        for place in rng.choice(120, size=int(rng.integers(3, 16)), replace=False):
+            own[place] = f"x{k}y{place}"
+        texts.append(" ".join(own))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    lowest = list(range(len(sets)))
+    for _ in sets:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert 1 < len(set(lowest)) < len(sets)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(df, 2).collect()}
+    assert found == dict(enumerate(lowest))
