@@ -138,12 +138,14 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
 
 
-def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | None) -> DataFrame:
+def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | None,
+               work: Workspace) -> DataFrame:
     """Pairs of larger buckets between a hub and the classes of other components.
 
     Hubs are drawn from outside the bucket's largest component, about ``hubs`` for each or all.
     """
-    many = members.filter(F.col("_size") > FEW).join(small(own), "id")
+    # Dealt by class: a large bucket's comparisons are spread over tasks.
+    many = members.filter(F.col("_size") > FEW).repartition("id").join(small(own), "id")
     largest = (many.groupBy("bucket", "component").agg(F.count("*").alias("_classes"))
                .groupBy("bucket").agg(F.count("*").alias("_components"),
                                       F.max(F.struct("_classes", "component")).alias("_largest"))
@@ -151,7 +153,7 @@ def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | Non
     drawn = many.join(largest, "bucket").filter("component <> _largest")
     if hubs is not None:
         drawn = drawn.filter(F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 20)) * F.col("_size") < hubs << 20)
-    return _candidates(many, drawn, percent)
+    return _candidates(many, small(work.write(drawn, "hubs")), percent)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
@@ -193,7 +195,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
         final = work.write(connected_components(links, work, "stars"), "final")
         own = work.write(own.drop("component").join(small(final), "id", "left")
                          .withColumn("component", F.coalesce("component", "id")), "own")
-        pairs = work.write(_hub_pairs(members, own, percent, hubs).distinct(), "pairs")
+        pairs = work.write(_hub_pairs(members, own, percent, hubs, work).distinct(), "pairs")
         links = work.write(links.unionByName(_confirmed(pairs, sets, percent)), "links")
     final = work.write(connected_components(links, work, "stars"), "final")
 
