@@ -218,6 +218,46 @@ def capm(returns: DataFrame, benchmark: str, key: str = "symbol", order: str = "
     return agg.select(key, *[c.alias(name) for name, c in capm_measures(scale).items()])
 
 
+def beside_benchmark(paths: DataFrame, benchmark: str) -> DataFrame:
+    """Returns and compounded returns of each symbol, and the benchmark's of the same date.
+
+    The benchmark has one row per period, bounded by the calendar, so it is broadcast.
+    """
+    bench = paths.where(F.col("symbol") == benchmark).select(
+        "date", F.col("ret").alias("benchmark_ret"), F.col("cum_return").alias("benchmark_cum_return"))
+    return (paths.where(F.col("symbol") != benchmark).join(F.broadcast(bench), "date", "left")
+            .select("symbol", "date", "ret", "benchmark_ret", "cum_return", "benchmark_cum_return"))
+
+
+def rolling_beta(returns: DataFrame, benchmark: str, periods: int) -> DataFrame:
+    """Slope of each symbol's returns on the benchmark's over the last ``periods`` rows.
+
+    Only dates with both returns count.  The slope is null while the window isn't
+    full, with fewer than two pairs, and if the benchmark's returns are all equal.
+    """
+    paired = returns.where(F.col("symbol") != benchmark).join(benchmark_series(returns, benchmark), "date", "left")
+    order = Window.partitionBy("symbol").orderBy("date")
+    window = order.rowsBetween(1 - periods, Window.currentRow)
+    x = F.when(F.col("ret").isNotNull(), F.col("bench_ret"))
+    usable = (F.row_number().over(order) >= periods) & (F.min(x).over(window) < F.max(x).over(window))
+    return paired.select("symbol", "date", F.count(x).over(window).alias("n_pairs"),
+                         F.when(usable, F.regr_slope("ret", "bench_ret").over(window)).alias("beta"))
+
+
+def drawdown_episodes(paths: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Runs of rows on which a symbol's drawdown is below 0, differences up to ``tolerance`` ignored."""
+    order = Window.partitionBy("symbol").orderBy("date")
+    fallen = F.col("drawdown") <= -tolerance
+    runs = paths.select("symbol", "date", "drawdown", fallen.alias("_fallen"),
+                        F.count_if(~fallen).over(order).alias("_run"), F.lead("date").over(order).alias("_next"))
+    runs = runs.where("_fallen").withColumn("_depth", F.min("drawdown").over(Window.partitionBy("symbol", "_run")))
+    lowest = F.col("drawdown") < F.col("_depth") + tolerance
+    return runs.groupBy("symbol", "_run").agg(
+        F.min("date").alias("start_date"), F.min(F.when(lowest, F.col("date"))).alias("trough_date"),
+        F.max_by("_next", "date").alias("recovery_date"), F.min("drawdown").alias("depth"),
+        F.count("*").alias("n_months")).drop("_run")
+
+
 def box_summary(returns: DataFrame, key: str = "symbol", value: str = "ret") -> DataFrame:
     """Tukey box-plot figures per key over its non-null values.
 

@@ -114,11 +114,22 @@ def align_series(*series: DataFrame, on: str = "date") -> DataFrame:
 def drop_last_rows(df: DataFrame, descending: Sequence[Column], n: int = 1) -> DataFrame:
     """All rows but one copy of each of the last ``n`` rows of a total order.
 
-    ``descending`` is that order reversed.  The last rows are a top-k, and
-    ``exceptAll`` removes exactly one copy of each.
+    ``descending`` is that order reversed.  The last rows are a top-k of at
+    most ``n`` rows.  Rows equal to one of them are set aside, and the copies
+    beyond those to drop are put back; the other rows aren't shuffled.
     """
-    last = df.orderBy(*descending).limit(n)
-    return df.exceptAll(last)
+    names = df.columns
+    last = df.orderBy(*descending).limit(n).groupBy(*names).agg(F.count(F.lit(1)).alias("_drop"))
+    last = F.broadcast(last.toDF(*[f"_last_{c}" for c in names], "_drop"))
+    # The hash makes it a hash join; the null-safe comparison decides.
+    equal = F.xxhash64(*names) == F.xxhash64(*[f"_last_{c}" for c in names])
+    for c in names:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"_last_{c}"))
+    copies = df.join(last, equal).groupBy(*names, "_drop").agg(F.count(F.lit(1)).alias("_n"))
+    back = copies.where("_n > _drop").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_drop"))))
+    rest = df.join(last, equal, "left").where(F.col("_drop").isNull())
+    return rest.select(*names).unionByName(back.select(*names))
 
 
 def mean_if_complete(value: str) -> Column:

@@ -151,10 +151,3 @@ def pivot_wide(df: DataFrame, columns: Sequence[str], row: str = "date", key: st
     known before the data is read.
     """
     return df.groupBy(row).pivot(key, list(columns)).agg(mean_if_complete(value)).orderBy(row)
-
-
-def unpivot_wide(df: DataFrame, row: str = "date", key: str = "symbol",
-                 value: str = "ret") -> DataFrame:
-    """Wide to long: one row per (row, column) cell, null cells included."""
-    cols = [c for c in df.columns if c != row]
-    return df.unpivot([row], [F.col(f"`{c}`") for c in cols], key, value)

@@ -9,7 +9,7 @@ the tickers of the quotes feed; the feed is reduced to its distinct tickers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import null_sentinel, parse_market_cap, trim_spaces
@@ -35,12 +35,12 @@ def clean_markets(markets: DataFrame, primary: str = PRIMARY_MARKET) -> DataFram
 
 
 # ---------------------------------------------------------------- staging to company list
-def map_staged(listings: DataFrame, by: str = "name") -> DataFrame:
+def map_staged(listings: DataFrame, by: str = "name", *kept: str) -> DataFrame:
     """Staged directory lines in company-list layout.
 
     ``by="name"`` maps columns by meaning.  ``by="position"`` inserts a
     selection listing industry before sector into the declared column order,
-    so the two trade places, as a positional insert does.
+    so the two trade places, as a positional insert does.  ``kept`` columns stay too.
     """
     sector, industry = ("sector", "industry") if by == "name" else ("industry", "sector")
     if by not in ("name", "position"):
@@ -48,15 +48,15 @@ def map_staged(listings: DataFrame, by: str = "name") -> DataFrame:
     return listings.select(
         F.col("symbol"), F.col("exchange").alias("stock_mkt_name"),
         F.col("name").alias("company_name"), F.col("market_cap").alias("market_cap_text"),
-        F.col(sector).alias("sector"), F.col(industry).alias("industry"))
+        F.col(sector).alias("sector"), F.col(industry).alias("industry"), *kept)
 
 
-def clean_companies(staged: DataFrame, trim_first: bool = False) -> DataFrame:
+def clean_companies(staged: DataFrame, trim_first: bool = False, *kept: str) -> DataFrame:
     """Null the ``n/a`` sentinel and trim spaces, in one projection.
 
     By default sentinels are nulled first, so a padded ``' n/a '`` survives
     as ``'n/a'``; ``trim_first=True`` trims first so it becomes null too.
-    ``symbol`` is never trimmed.
+    ``symbol`` is never trimmed, and ``kept`` columns are left as they are.
     """
     cols = {c: F.col(c) for c in COMPANY_COLUMNS}
     steps = [("trim", TRIMMED_COLUMNS), ("null", SENTINEL_COLUMNS)]
@@ -65,30 +65,33 @@ def clean_companies(staged: DataFrame, trim_first: bool = False) -> DataFrame:
     for step, names in steps:
         for c in names:
             cols[c] = trim_spaces(cols[c]) if step == "trim" else null_sentinel(cols[c])
-    return staged.select(*[cols[c].alias(c) for c in COMPANY_COLUMNS])
+    return staged.select(*[cols[c].alias(c) for c in COMPANY_COLUMNS], *kept)
 
 
 def company_master_split(listings: DataFrame, markets: DataFrame, by: str = "name",
                          trim_first: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Clean company list and the quarantined lines, with their reason.
+    """Clean company list, and the staged lines left out of it with their reason.
 
     Lines are left out when the symbol is null or the market is not a known
     market.  Lines identical after cleaning count once; a key still carrying
-    differing lines is left out entirely (reason ``key_conflict``).
+    differing lines is left out entirely (reason ``key_conflict``).  Lines left
+    out keep all their columns as staged.
     """
-    cleaned = clean_companies(map_staged(listings, by), trim_first)
-    known = clean_markets(markets).withColumnRenamed("stock_mkt_name", "_market") \
-        .withColumn("_known", F.lit(True))
+    staged = map_staged(listings.withColumn("_line", F.struct(*listings.columns)), by, "_line")
+    cleaned = clean_companies(staged, trim_first, "_line")
+    known = clean_markets(markets).select(F.col("stock_mkt_name").alias("_market"))
     marked = cleaned.join(known, F.col("stock_mkt_name") == F.col("_market"), "left") \
         .withColumn("reason", F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
-                    .when(F.col("_known").isNull(), F.lit("unknown_market"))) \
-        .drop("_market", "_known")
-    lines = marked.where(F.col("reason").isNull()).drop("reason").distinct()
-    per_key = lines.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*COMPANY_KEY)))
-    good = per_key.where(F.col("_n") == 1).drop("_n")
-    conflicts = per_key.where(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit("key_conflict"))
-    quarantine = marked.where(F.col("reason").isNotNull()).unionByName(conflicts)
-    return good, quarantine
+                    .when(F.col("_market").isNull(), F.lit("unknown_market"))).drop("_market")
+    valid = marked.where(F.col("reason").isNull())
+    rest = F.struct(*[c for c in COMPANY_COLUMNS if c not in COMPANY_KEY])
+    per_key = valid.groupBy(*COMPANY_KEY).agg(F.min(rest).alias("_low"), F.max(rest).alias("_high"))
+    agree = F.col("_low").eqNullSafe(F.col("_high"))
+    good = per_key.where(agree).select(*COMPANY_KEY, "_low.*")
+    conflicts = valid.join(per_key.where(~agree), list(COMPANY_KEY), "left_semi") \
+        .withColumn("reason", F.lit("key_conflict"))
+    left_out = marked.where(F.col("reason").isNotNull()).unionByName(conflicts)
+    return good, left_out.select("_line.*", "reason")
 
 
 def company_view_of(companies: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ MAXGAP = 5
 # Share of periods a symbol's rows must cover to be kept for return analysis.
 COMPLETENESS_THRESHOLD = 0.99
 
+# Month-ends in the window of a rolling beta.
+BETA_MONTHS = 36
+
 # Periods per year of monthly returns.
 SCALE = 12
 

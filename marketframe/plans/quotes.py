@@ -9,10 +9,11 @@ one row per trading day, which bounds the per-ticker windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.prices import widen_price
+from ..functions.text import NA_SENTINEL
 from ..operators.performance import approx_quartiles
 from ..operators.quality import audit_primary_key, audit_typed_columns, row_and_column_counts
 from ..operators.relational import first_rows as top_rows
@@ -26,9 +27,15 @@ from .companies import company_view_of, clean_company_list
 from .constants import PRIMARY_MARKET, SYMBOL_LENGTH
 
 
-def current_quotes_of(quotes: DataFrame) -> DataFrame:
-    """Latest delivered version of each ``(ticker, date)``."""
-    return latest_versions(quotes, QUOTE_KEY, VERSION_ORDER)
+def current_quotes_of(quotes: DataFrame, *columns: str) -> DataFrame:
+    """Latest delivered version of each ``(ticker, date)``.
+
+    With ``columns``, only these are read, shuffled and returned beside the key.
+    """
+    if columns:
+        quotes = quotes.select(*QUOTE_KEY, *VERSION_ORDER, *columns)
+    latest = latest_versions(quotes, QUOTE_KEY, VERSION_ORDER)
+    return latest.drop(*VERSION_ORDER) if columns else latest
 
 
 def listing_range_of(quotes: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     quotes = MarketData(spark, data_dir).quotes
     keys = quotes.select("ticker", "date").distinct().orderBy("ticker", "date").limit(n)
     wanted = quotes.join(F.broadcast(keys), ["ticker", "date"], "left_semi")
-    current = current_quotes_of(wanted)
+    current = current_quotes_of(wanted, "adj_close")
     top = top_rows(current.select("ticker", "date", "adj_close"),
                    [F.col("ticker"), F.col("date")], n)
     return top.select("position", "ticker", "date", "adj_close")
@@ -138,7 +145,7 @@ def daily_returns_of(current: DataFrame) -> DataFrame:
 
 def daily_simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily simple returns of every ticker from its current adjusted closes."""
-    return daily_returns_of(current_quotes_of(MarketData(spark, data_dir).quotes))
+    return daily_returns_of(current_quotes_of(MarketData(spark, data_dir).quotes, "adj_close"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +155,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_close_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest, mean and highest adjusted close per ticker and calendar year (current quotes)."""
-    current = current_quotes_of(MarketData(spark, data_dir).quotes)
+    current = current_quotes_of(MarketData(spark, data_dir).quotes, "adj_close")
     prices = current.select("ticker", F.year("date").alias("year"),
                             widen_price("adj_close").alias("adj_close"))
     return prices.groupBy("ticker", "year").agg(
@@ -156,6 +163,93 @@ def yearly_close_range(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("adj_close").alias("max_close"), F.count("adj_close").alias("n_prices"))
 
 
+def quote_gaps_of(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Runs of trading days without a quote between a ticker's first and last quoted date.
+
+    Every date that occurs is placed among the trading days once; that table
+    is bounded by the calendar.  A ticker's gaps then lie between neighbours
+    of its quoted trading days, so no ticker-by-day grid is built.
+    """
+    quoted = quotes.select("ticker", "date").distinct()
+    by_date = Window.orderBy("date")
+    day = F.when(F.col("trading"), F.col("date"))
+    days = (calendar.select("date", (F.col("trading") == 1).alias("trading"))
+            .unionByName(quoted.select("date").distinct().withColumn("trading", F.lit(False)))
+            .groupBy("date").agg(F.max("trading").alias("trading"))
+            .select("date", "trading", F.count_if("trading").over(
+                        by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n_upto"),
+                    F.max(day).over(by_date.rowsBetween(Window.unboundedPreceding, -1)).alias("day_before"),
+                    F.min(day).over(by_date.rowsBetween(1, Window.unboundedFollowing)).alias("day_after")))
+    ticker = Window.partitionBy("ticker")
+    ends = F.col("date").isin(F.col("_first"), F.col("_last"))
+    kept = (quoted.join(F.broadcast(days), "date")
+            .withColumn("_first", F.min("date").over(ticker)).withColumn("_last", F.max("date").over(ticker))
+            .where(F.col("trading") | ends))
+    before = ticker.orderBy("date")
+    n_days = F.col("n_upto") - F.col("trading").cast("int") - F.lag("n_upto").over(before)
+    return kept.select("ticker", F.lag("day_after").over(before).alias("gap_start"),
+                       F.col("day_before").alias("gap_end"), n_days.alias("n_days")).where("n_days > 0")
+
+
+def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading halts and delivery gaps of every ticker."""
+    md = MarketData(spark, data_dir)
+    return quote_gaps_of(md.quotes, md.calendar)
+
+
+def version_history_of(quotes: DataFrame) -> DataFrame:
+    """Every delivered version of each quote and the moment the next one replaced it."""
+    versions = latest_versions(quotes, (*QUOTE_KEY, "ingested_at"), ("batch_id",))
+    following = Window.partitionBy(*QUOTE_KEY).orderBy("ingested_at")
+    return versions.withColumn("valid_to", F.lead("ingested_at").over(following))
+
+
+def quote_version_history(spark: SparkSession, data_dir: str,
+                          workspace: Workspace | None = None) -> DataFrame:
+    """Write and return all quote versions with their time spans, for analyses as of a past moment."""
+    return (workspace or Workspace(spark)).write(
+        version_history_of(MarketData(spark, data_dir).quotes), "eod_quotes_history",
+        sort_by=QUOTE_KEY, key=(*QUOTE_KEY, "ingested_at"))
+
+
+def rebuilt_closes_of(current: DataFrame) -> DataFrame:
+    """Adjusted closes recomputed from closes, splits and dividends, against the delivered ones.
+
+    A quote's step is the part of the price that its dividend and split leave;
+    a close is adjusted by the steps of all later quotes.
+    """
+    names = ("close", "ex_dividend", "split_ratio", "adj_close")
+    prices = current.select("ticker", "date", *[widen_price(c).alias(c) for c in names])
+    earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    # Latest first, so the running product needs one pass.
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    base = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(earlier)
+    left = F.coalesce(F.lit(1.0) - F.col("ex_dividend") / base, F.lit(1.0))
+    split = F.when(F.col("split_ratio") > 0, F.col("split_ratio")).otherwise(F.lit(1.0))
+    factors = prices.withColumn("_step", left / split).withColumn(
+        "factor", F.coalesce(F.product("_step").over(later), F.lit(1.0)))
+    rebuilt = factors.withColumn("rebuilt_close", F.col("close") * F.col("factor"))
+    return rebuilt.select("ticker", "date", "factor", "rebuilt_close",
+                          F.try_divide("adj_close", "rebuilt_close").alias("ratio"))
+
+
+def rebuild_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed adjusted closes of all current quotes, to expose missing splits."""
+    return rebuilt_closes_of(current_quotes_of(
+        MarketData(spark, data_dir).quotes, "close", "ex_dividend", "split_ratio", "adj_close"))
+
+
+def purge_unlisted_quotes(spark: SparkSession, data_dir: str,
+                          workspace: Workspace | None = None) -> DataFrame:
+    """Delete the stored quotes of tickers that no directory line names, on any market."""
+    store = QuoteStore(workspace or Workspace(spark))
+    md = MarketData(spark, data_dir)
+    store.merge_pending(md.quotes)
+    listed = md.listings.where(F.col("symbol") != NA_SENTINEL).select(F.col("symbol").alias("ticker"))
+    store.keep_tickers(listed.distinct())
+    return store.read()
+
+
 # ---------------------------------------------------------------- null-sector quotes
 NULL_SECTOR_TABLE = "eod_quotes_harbor_null_sector"
 

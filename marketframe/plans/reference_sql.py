@@ -147,15 +147,22 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     for t in ("eod_quotes", "company_listings", "stock_mkt", "eod_indices", "custom_calendar"))
 
 # ---------------------------------------------------------------- quotes
-_TIE_BREAK = ", ".join(
-    f"{c} DESC NULLS LAST" for c in ("ingested_at", "batch_id", "open", "high", "low", "close",
-                                     "volume", "ex_dividend", "split_ratio", "adj_open",
-                                     "adj_high", "adj_low", "adj_close", "adj_volume"))
-CURRENT = f"""current AS (
+_VALUES = ("open", "high", "low", "close", "volume", "ex_dividend", "split_ratio", "adj_open",
+           "adj_high", "adj_low", "adj_close", "adj_volume")
+
+
+def _current(*values: str) -> str:
+    """Latest version of each quote; of versions tied on time and batch, the greatest ``values``."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("ingested_at", "batch_id", *values))
+    return f"""current AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {_TIE_BREAK}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {order}) AS rn
     FROM eod_quotes) WHERE rn = 1)"""
 
+
+CURRENT = _current(*_VALUES)
+CURRENT_PRICES = _current("adj_close")
+
 QUOTE_UPSERT_SQL = f"WITH {CURRENT} SELECT * FROM current"
 
 LISTING_RANGE_SQL = """
@@ -204,11 +211,11 @@ AUDIT_QUOTE_COLUMNS_SQL = "\nUNION ALL\n".join(
     + " AS over_length_count FROM eod_quotes"
     for c, t in _QUOTE_TYPES.items())
 
-FIRST_ROWS_SQL = f"""WITH {CURRENT}
+FIRST_ROWS_SQL = f"""WITH {CURRENT_PRICES}
 SELECT CAST(row_number() OVER (ORDER BY ticker, date) AS INTEGER) AS position, ticker, date, adj_close
 FROM current ORDER BY ticker, date LIMIT 10"""
 
-YEARLY_CLOSE_RANGE_SQL = f"""WITH {CURRENT}
+YEARLY_CLOSE_RANGE_SQL = f"""WITH {CURRENT_PRICES}
 SELECT ticker, CAST(year(date) AS INTEGER) AS year, min(p) AS min_close, avg(p) AS avg_close,
        max(p) AS max_close, count(p) AS n_prices
 FROM (SELECT ticker, date,
@@ -216,7 +223,7 @@ FROM (SELECT ticker, date,
       FROM current)
 GROUP BY 1, 2"""
 
-DAILY_RETURNS = f"""{CURRENT},
+DAILY_RETURNS = f"""{CURRENT_PRICES},
 daily AS (
   SELECT ticker, date,
          CASE WHEN lag(p) OVER w = 0 THEN NULL ELSE p / lag(p) OVER w - 1 END AS ret
@@ -251,8 +258,8 @@ FROM null_sector"""
 
 # ---------------------------------------------------------------- returns
 def _returns_ctes(count: str = "rows", quotes: str = "all") -> str:
-    source = "current" if quotes == "latest" else "eod_quotes"
-    prefix = f"{CURRENT}," if quotes == "latest" else ""
+    source = "eod_quotes" if quotes == "all" else "current"
+    prefix = {"all": "", "latest": f"{CURRENT},", "latest_prices": f"{CURRENT_PRICES},"}[quotes]
     if count == "rows":
         n_rows = "count(*)"
     else:
@@ -316,7 +323,7 @@ EXPORT_RETURNS_WIDE_SQL = f"WITH {RETURNS} SELECT date, symbol, ret FROM monthly
 MONTHLY_RETURNS_CALENDAR_COUNT_SQL = (
     f"WITH {_returns_ctes(count='calendar')} SELECT * FROM monthly_returns")
 MONTHLY_RETURNS_LATEST_VERSION_SQL = (
-    f"WITH {_returns_ctes(quotes='latest')} SELECT * FROM monthly_returns")
+    f"WITH {_returns_ctes(quotes='latest_prices')} SELECT * FROM monthly_returns")
 
 GAP_FILL_REPORT_SQL = f"""WITH {RETURNS},
 runs AS (SELECT symbol, g, count(*) - count(adj_close) AS nulls FROM grouped GROUP BY symbol, g),
@@ -476,3 +483,65 @@ PERFORMANCE_WITH_COMPANY_SQL = f"""WITH {VIEW}, {_report(RETURNS)}
 SELECT r.symbol, v.stock_mkt_name, v.company_name, v.sector, v.mkt_cap_usd, r.ann_return,
        r.ann_stdev, r.sharpe, r.beta, r.max_drawdown
 FROM report r JOIN view v ON v.symbol = r.symbol"""
+
+# ---------------------------------------------------------------- gaps, versions and adjusted closes
+QUOTE_GAPS_SQL = """
+WITH days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM custom_calendar WHERE trading = 1),
+ranges AS (SELECT ticker, min(date) AS a, max(date) AS b FROM eod_quotes GROUP BY ticker),
+missing AS (
+  SELECT r.ticker, d.date, d.n - row_number() OVER (PARTITION BY r.ticker ORDER BY d.date) AS run
+  FROM ranges r JOIN days d ON d.date BETWEEN r.a AND r.b
+  WHERE NOT EXISTS (SELECT 1 FROM eod_quotes q WHERE q.ticker = r.ticker AND q.date = d.date))
+SELECT ticker, min(date) AS gap_start, max(date) AS gap_end, count(*) AS n_days
+FROM missing GROUP BY ticker, run"""
+
+QUOTE_VERSION_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date, ingested_at
+                                 ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in ("batch_id", *_VALUES))}) AS rn
+    FROM eod_quotes) WHERE rn = 1)
+SELECT *, lead(ingested_at) OVER (PARTITION BY ticker, date ORDER BY ingested_at) AS valid_to FROM versions"""
+
+PURGE_UNLISTED_QUOTES_SQL = f"""WITH {CURRENT}
+SELECT * FROM current WHERE ticker IN (SELECT symbol FROM company_listings WHERE symbol <> 'n/a')"""
+
+LAST_ROWS_SQL = f"""WITH {RETURNS},
+numbered AS (SELECT *, row_number() OVER (ORDER BY symbol DESC, date DESC, adj_close DESC NULLS FIRST) AS back
+             FROM window_prices)
+SELECT CAST(row_number() OVER (ORDER BY back DESC) AS INTEGER) AS position, symbol, date, adj_close
+FROM numbered WHERE back <= 6"""
+
+# ---------------------------------------------------------------- comparisons with the benchmark
+RETURNS_VS_BENCHMARK_SQL = f"""WITH {WEALTH},
+both_returns AS (SELECT r.symbol, r.date, r.ret, p.cum_return
+                 FROM monthly_returns r JOIN paths p ON p.symbol = r.symbol AND p.date = r.date)
+SELECT a.symbol, a.date, a.ret, b.ret AS benchmark_ret, a.cum_return, b.cum_return AS benchmark_cum_return
+FROM both_returns a LEFT JOIN both_returns b ON b.symbol = 'HRBTR' AND b.date = a.date
+WHERE a.symbol <> 'HRBTR'"""
+
+ROLLING_BETA_SQL = f"""WITH {RETURNS},
+months AS (SELECT date, row_number() OVER (ORDER BY date) AS m FROM (SELECT DISTINCT date FROM monthly_returns)),
+numbered AS (SELECT r.*, m FROM monthly_returns r JOIN months USING (date)),
+pairs AS (SELECT a.symbol, a.m, a.ret AS y, b.ret AS x
+          FROM numbered a JOIN numbered b ON b.symbol = 'HRBTR' AND b.m = a.m
+          WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL)
+SELECT n.symbol, n.date, count(p.x) AS n_pairs,
+       CASE WHEN n.m >= 36 AND min(p.x) < max(p.x) THEN regr_slope(p.y, p.x) END AS beta
+FROM numbered n LEFT JOIN pairs p ON p.symbol = n.symbol AND p.m BETWEEN n.m - 35 AND n.m
+WHERE n.symbol <> 'HRBTR' GROUP BY n.symbol, n.date, n.m"""
+
+SECTOR_RETURNS_SQL = f"""WITH {COMPANIES}, {RETURNS}
+SELECT c.sector, r.date, count(r.ret) AS n_symbols, avg(r.ret) AS ret
+FROM monthly_returns r JOIN (SELECT DISTINCT sector, symbol FROM master) c ON c.symbol = r.symbol
+GROUP BY c.sector, r.date"""
+
+DRAWDOWN_EPISODES_SQL = f"""WITH {WEALTH},
+falls AS (SELECT symbol, date, drawdown, drawdown <= -1e-9 AS fallen,
+                  lead(date) OVER (PARTITION BY symbol ORDER BY date) AS following,
+                  count(*) FILTER (WHERE drawdown > -1e-9) OVER (PARTITION BY symbol ORDER BY date) AS run
+           FROM paths),
+deepest AS (SELECT *, min(drawdown) OVER (PARTITION BY symbol, run) AS depth FROM falls WHERE fallen)
+SELECT symbol, min(date) AS start_date, min(date) FILTER (WHERE drawdown < depth + 1e-9) AS trough_date,
+       arg_max_null(following, date) AS recovery_date, min(depth) AS depth, count(*) AS n_months
+FROM deepest GROUP BY symbol, run"""

@@ -18,7 +18,7 @@ from ..sources.quote_store import QuoteStore
 from ..sources.tables import MarketData
 from ..sources.workspace import Workspace
 from .companies import clean_company_list, company_view_of
-from .constants import BENCHMARK
+from .constants import BENCHMARK, BETA_MONTHS
 from .returns import monthly_returns_of
 
 REPORT_COLUMNS = ("symbol", "observations", "mean", "stdev", "skewness", "kurtosis",
@@ -105,6 +105,29 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf.box_summary(monthly_returns_of(spark, data_dir))
 
 
+def returns_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's monthly and compounded returns beside the benchmark's, by date."""
+    paths = wealth_paths(monthly_returns_of(spark, data_dir)).select("symbol", "date", "ret", "cum_return")
+    return perf.beside_benchmark(paths, BENCHMARK)
+
+
+def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta of every symbol against the benchmark over the 36 months up to each month-end."""
+    return perf.rolling_beta(monthly_returns_of(spark, data_dir), BENCHMARK, BETA_MONTHS)
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of each symbol below its earlier peak: its dates, depth and length."""
+    return perf.drawdown_episodes(wealth_paths(monthly_returns_of(spark, data_dir)))
+
+
+def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted monthly return of every sector of the clean company list."""
+    members = clean_company_list(spark, data_dir).select("sector", "symbol").distinct()
+    return monthly_returns_of(spark, data_dir).join(members, "symbol").groupBy("sector", "date").agg(
+        F.count("ret").alias("n_symbols"), F.avg("ret").alias("ret"))
+
+
 def performance_report(spark: SparkSession, data_dir: str,
                        workspace: Workspace | None = None) -> DataFrame:
     """One row of performance and risk figures per symbol; report table written."""

@@ -22,15 +22,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.prices import widen_price
 from ..operators.relational import drop_last_rows as drop_last
+from ..operators.relational import last_rows as bottom_rows
 from ..operators.timeseries import (align_calendar, completeness, dedupe_mean, fill_forward,
                                     gap_profile, max_by_key, period_ends, period_returns,
-                                    pivot_wide, screen_extremes, unpivot_wide)
+                                    pivot_wide, screen_extremes)
 from ..sources.csv import read_wide_csv, write_wide_csv
 from ..sources.tables import MarketData, literal_rows
 from ..sources.workspace import Workspace
@@ -97,7 +98,7 @@ class ReturnPanel:
     @cached_property
     def window_prices(self) -> DataFrame:
         if self.quotes == "latest":
-            source = self.current if self.current is not None else current_quotes_of(self.md.quotes)
+            source = self.current if self.current is not None else current_quotes_of(self.md.quotes, "adj_close")
         else:
             source = self.md.quotes
         return window_prices_of(self.md.indices, source)
@@ -161,12 +162,12 @@ def window_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per symbol against the number of monthly periods, and whether it is kept."""
-    return ReturnPanel(spark, data_dir).completeness
+    return ReturnPanel(spark, data_dir, materialize=False).completeness
 
 
 def dedupe_prices_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per symbol and date: the mean of its delivered prices."""
-    return ReturnPanel(spark, data_dir).dedupe
+    return ReturnPanel(spark, data_dir, materialize=False).dedupe
 
 
 def month_end_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +212,18 @@ def pivot_prices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window prices without one copy of their last row in (symbol, date, adj_close) order."""
-    prices = ReturnPanel(spark, data_dir).window_prices
-    descending = [F.col("symbol").desc(), F.col("date").desc(), F.col("adj_close").desc_nulls_first()]
-    return drop_last(prices, descending)
+    return drop_last(ReturnPanel(spark, data_dir).window_prices, _last_price_first())
+
+
+def _last_price_first() -> list:
+    return [F.col("symbol").desc(), F.col("date").desc(), F.col("adj_close").desc_nulls_first()]
+
+
+def last_rows(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """The last rows of the window prices in (symbol, date, adj_close) order, as a load check."""
+    last = bottom_rows(ReturnPanel(spark, data_dir).window_prices, _last_price_first(), n)
+    ascending = Window.orderBy("symbol", "date", F.col("adj_close").asc_nulls_last())
+    return last.select(F.row_number().over(ascending).alias("position"), "symbol", "date", "adj_close")
 
 
 def monthly_returns_of(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -222,11 +232,8 @@ def monthly_returns_of(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def export_wide(returns: DataFrame, path: str) -> DataFrame:
     """Write returns as one wide CSV file and read it back in long form."""
-    spark = returns.sparkSession
-    symbols = sorted(r[0] for r in returns.select("symbol").distinct().collect())
-    write_wide_csv(pivot_wide(returns, symbols, value="ret"), path)
-    wide = read_wide_csv(spark, path, symbols)
-    return unpivot_wide(wide).select("date", "symbol", "ret")
+    write_wide_csv(returns, path)
+    return read_wide_csv(returns.sparkSession, path)
 
 
 def monthly_returns(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -242,8 +249,8 @@ def export_returns_wide(spark: SparkSession, data_dir: str,
                         workspace: Workspace | None = None) -> DataFrame:
     """Export monthly returns as one wide CSV file and read the file back, long."""
     ws = workspace or Workspace(spark)
-    return export_wide(monthly_returns_of(spark, data_dir, workspace=ws),
-                       ws.new_version_path(WIDE_EXPORT))
+    stored = ws.write(monthly_returns_of(spark, data_dir, workspace=ws), "monthly_returns")
+    return export_wide(stored, ws.new_version_path(WIDE_EXPORT))
 
 
 def monthly_returns_screened(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,25 +76,42 @@ def read_price_export(spark: SparkSession, path: str | Sequence[str]) -> DataFra
             .csv(path))
 
 
-def write_wide_csv(df: DataFrame, path: str, first: str = "date", na: str = "NA") -> None:
-    """Write a wide table as one CSV file into the new folder ``path``: header, then
-    rows in ``first`` order.
-
-    The header's first field is empty, as spreadsheet exports of a table with
-    row names have it; missing values are written as ``na``.
+def write_wide_csv(df: DataFrame, path: str, row: str = "date", key: str = "symbol",
+                   value: str = "ret", na: str = "NA") -> None:
+    """Write long rows as one wide CSV file into the new folder ``path``.
+
+    The file has a header, then one line per ``row`` in ascending order with
+    one field per ``key``, in order of the keys.  The header's first field is
+    empty, as spreadsheet exports of a table with row names have it; missing
+    values are written as ``na``.  Every key needs exactly one entry for every
+    row, else the job fails.  Lines are built as text from sorted arrays, so
+    the plan doesn't grow with the number of keys.
     """
-    renamed = df.withColumnRenamed(first, "")
-    (renamed.orderBy(F.col("``")).coalesce(1).write.mode("errorifexists")
-     .options(header=True, nullValue=na, dateFormat="yyyy-MM-dd", emptyValue="",
-              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-     .csv(path))
-
-
-def read_wide_csv(spark: SparkSession, path: str, columns: Sequence[str], na: str = "NA",
-                  first: str = "date") -> DataFrame:
-    """Read back a file written by :func:`write_wide_csv` with its columns typed."""
-    schema = T.StructType([T.StructField(first, T.DateType())]
-                          + [T.StructField(c, T.DoubleType()) for c in columns])
-    return (spark.read.schema(schema)
-            .options(header=True, nullValue=na, dateFormat="yyyy-MM-dd", mode="FAILFAST")
-            .csv(path))
+    names = df.select(key).distinct().agg(F.array_sort(F.collect_list(key)).alias("names"))
+    quoted = F.transform("names", lambda n: F.when(
+        n.rlike('[",]'), F.concat(F.lit('"'), F.replace(n, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(n))
+    header = names.select(F.lit(None).cast("date").alias(row),
+                          F.concat(F.lit(","), F.array_join(quoted, ",")).alias("line"))
+    cell = F.struct(F.col(key).alias("k"), F.coalesce(F.col(value).cast("string"), F.lit(na)).alias("v"))
+    lines = df.groupBy(row).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    text = F.concat_ws(",", F.col(row).cast("string"), F.array_join("cells.v", ","))
+    whole = F.transform("cells", lambda c: c["k"]) == names.scalar()
+    lines = lines.select(row, F.when(whole, text).otherwise(
+        F.raise_error(F.lit("a key lacks an entry for a row, or has several"))).alias("line"))
+    (header.unionByName(lines).repartition(1).sortWithinPartitions(F.col(row).asc_nulls_first())
+     .select("line").write.mode("errorifexists").text(path))
+
+
+def read_wide_csv(spark: SparkSession, path: str, row: str = "date", key: str = "symbol",
+                  value: str = "ret", na: str = "NA") -> DataFrame:
+    """Read a file of :func:`write_wide_csv` back as long rows (``row``, ``key``, ``value``)."""
+    lines = spark.read.text(path)
+    is_header = F.col("value").startswith(",")
+    field = F.regexp_extract_all("value", F.lit(',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    names = lines.where(is_header).select(F.transform(field, lambda f: F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f)))
+    fields = lines.where(~is_header).select(F.split("value", ",").alias("fields"))
+    cells = F.arrays_zip(names.scalar().alias("k"), F.slice("fields", 2, F.size("fields") - 1).alias("v"))
+    long = fields.select(F.col("fields")[0].cast("date").alias(row), F.explode(cells).alias("cell"))
+    return long.select(row, F.col("cell")["k"].alias(key),
+                       F.nullif(F.col("cell")["v"], F.lit(na)).cast("double").alias(value))

@@ -97,20 +97,42 @@ class QuoteStore:
         if held:
             merged = merge_latest(self._read_years(manifest, held), incoming, QUOTE_KEY,
                                   VERSION_ORDER)
+        self._publish(merged, years, manifest)
+        if record:
+            ids = batch.select("batch_id").distinct()
+            self.ws.write(ids.join(self.merged_batches(), "batch_id", "left_anti"),
+                          self.ledger, mode="append")
+        return len(years)
+
+    def _publish(self, rows: DataFrame, years: list[int], manifest: dict[str, str]) -> None:
+        """Write ``rows`` as the new content of ``years``, then the manifest that names it.
+
+        Rows are dealt by year and key range, so several tasks share a large year.
+        """
         numbers = [int(m.group(1)) for m in map(GENERATION.match, self.ws.list_dir(self._dir)) if m]
         number = (max(numbers) + 1) if numbers else 1
         generation = f"g{number:06d}"
-        (merged.withColumn(PARTITION, F.year("date")).repartition(PARTITION)
+        (rows.withColumn(PARTITION, F.year("date")).repartitionByRange(PARTITION, *QUOTE_KEY)
          .sortWithinPartitions(*QUOTE_KEY).write.mode("errorifexists")
          .partitionBy(PARTITION).parquet(f"{self._dir}/{generation}"))
-        updated = dict(manifest)
-        updated.update({str(y): f"{generation}/{PARTITION}={y}" for y in years})
+        written = set(self.ws.list_dir(f"{self._dir}/{generation}"))
+        updated = {y: path for y, path in manifest.items() if int(y) not in years}
+        updated.update({str(y): f"{generation}/{PARTITION}={y}" for y in years
+                        if f"{PARTITION}={y}" in written})
         self.ws.write_text(f"{self._dir}/_manifests/m{number:06d}.json",
                            json.dumps(updated, sort_keys=True))
-        if record:
-            ids = batch.select("batch_id").distinct()
-            self.ws.write(ids.join(self.merged_batches(), "batch_id", "left_anti"),
-                          self.ledger, mode="append")
+
+    def keep_tickers(self, tickers: DataFrame) -> int:
+        """Delete all quotes whose ticker is not in ``tickers``; returns the number of years rewritten.
+
+        Only years that hold such quotes are written anew, so a second call changes nothing.
+        """
+        manifest = self.manifest() or {}
+        unwanted = self.read().select(*QUOTE_KEY).join(tickers, "ticker", "left_anti")
+        years = [r[0] for r in unwanted.select(F.year("date").alias(PARTITION)).distinct().collect()]
+        if years:
+            self._publish(self._read_years(manifest, years).join(tickers, "ticker", "left_semi")
+                          .select(*QUOTE_COLUMNS), years, manifest)
         return len(years)
 
     def merge_pending(self, feed: DataFrame) -> int:

@@ -80,6 +80,14 @@ CASES = {
     "performance_report": (report.performance_report, ref.PERFORMANCE_REPORT_SQL),
     "performance_with_company": (report.performance_with_company, ref.PERFORMANCE_WITH_COMPANY_SQL),
     "daily_refresh": (report.daily_refresh, ref.DAILY_REFRESH_SQL),
+    "quote_gaps": (quotes.quote_gaps, ref.QUOTE_GAPS_SQL),
+    "quote_version_history": (quotes.quote_version_history, ref.QUOTE_VERSION_HISTORY_SQL),
+    "purge_unlisted_quotes": (quotes.purge_unlisted_quotes, ref.PURGE_UNLISTED_QUOTES_SQL),
+    "last_rows": (returns.last_rows, ref.LAST_ROWS_SQL),
+    "returns_vs_benchmark": (report.returns_vs_benchmark, ref.RETURNS_VS_BENCHMARK_SQL),
+    "rolling_beta": (report.rolling_beta, ref.ROLLING_BETA_SQL),
+    "sector_returns": (report.sector_returns, ref.SECTOR_RETURNS_SQL),
+    "drawdown_episodes": (report.drawdown_episodes, ref.DRAWDOWN_EPISODES_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
