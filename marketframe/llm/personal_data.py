@@ -3,7 +3,8 @@
 Fixed forms find e-mail addresses, IP addresses, card numbers and phone
 numbers.  These are the seeds.  The words just before a seed make a lexical
 pattern; tokens with enough digits or an @ that no form took are candidates,
-with patterns of their own.  Patterns and the strings they stand before form a
+with patterns of their own.  So are numbers written in groups, such as
+(555) 123 4567, whose digits are counted together.  Patterns and the strings they stand before form a
 graph, on which Spark scores both sides in turn: a pattern by how sure its
 strings are to be of one kind, a string by its best pattern.  Candidates behind
 a pattern of high confidence are reported as that kind.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +33,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"[^ \t-\r]*[0-9@][^ \t-\r]*")
+_GROUPS = re.compile(r"\+?(?<![0-9])[0-9]++(?:[ \t-\r().\[\]-]++[0-9]++)++")
+_CLOSED = re.compile(r"[^()\[\]]*+[)\]]")
+_SPACE = re.compile(r"[ \t-\r]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 #: A candidate has so many digits, or an @.
@@ -80,17 +85,12 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def occurrences(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple]:
-    """Pattern, string, kind (null for a candidate), start and end of each seed and candidate."""
-    def pattern(start: int) -> str | None:
-        before = _WORD.findall(text[max(0, start - 60):start])[-2:]
-        return " ".join(before).lower() if len(before) == 2 else None
-
-    for start, kind, end in found:
-        if key := pattern(start):
-            yield key, text[start:end], kind, start, end
-    taken, k = sorted((a, b) for a, _, b in found), 0
-    for match in _TOKEN.finditer(text) if _HINT.search(text) else ():
+def candidates(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of tokens and of numbers in groups that may be personal data, beside ``found``."""
+    if not _HINT.search(text):
+        return []
+    spans, taken, k = [], sorted((a, b) for a, _, b in found), 0
+    for match in _TOKEN.finditer(text):
         start, end = match.span()
         while k < len(taken) and taken[k][1] <= start:
             k += 1
@@ -98,9 +98,39 @@ def occurrences(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple]
             continue
         string = match[0].strip("\"'.,;:!?()[]{}<>|*#$%&")
         if len(string) <= 100 and ("@" in string[1:-1] or sum(map(str.isdigit, string)) >= LEAST_DIGITS):
-            if key := pattern(start):
-                start += match[0].index(string)
-                yield key, string, None, start, start + len(string)
+            start += match[0].index(string)
+            spans.append((start, start + len(string)))
+    # Groups are joined over white space, but not over what a fixed form took.
+    last = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        for match in _GROUPS.finditer(text, last, max(last, start)):
+            if _SPACE.search(match[0]) and sum(map(str.isdigit, match[0])) >= LEAST_DIGITS:
+                spans.append(match.span())
+        last = max(last, end)
+    joined = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    # The bracket that opens the first group belongs to the number.
+    return [(a - 1 if a and text[a - 1] in "([" and _CLOSED.match(text, a, b) else a, b) for a, b in joined]
+
+
+def _named(string: str) -> str:
+    """The string itself or, if it is long, a digest that stands for it in the graph."""
+    return string if len(string) <= 100 else blake2b(string.encode(), digest_size=16).hexdigest()
+
+
+def occurrences(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple]:
+    """Pattern, string, kind (null for a candidate), start and end of each seed and candidate."""
+    def pattern(start: int) -> str | None:
+        before = _WORD.findall(text[max(0, start - 60):start])[-2:]
+        return " ".join(before).lower() if len(before) == 2 else None
+
+    for start, kind, end in [*found, *[(a, None, b) for a, b in candidates(text, found)]]:
+        if key := pattern(start):
+            yield key, _named(text[start:end]), kind, start, end
 
 
 def learn_patterns(graph: DataFrame, work: Workspace) -> DataFrame:

@@ -98,6 +98,19 @@ def test_personal_data_forms_and_learned_contexts(spark, rows):
     assert personal_data.find_personal_data(rows).count() == len(ROWS)
 
 
+def test_numbers_in_groups_behind_a_learned_context(spark):
+    # Made-up numbers.
+    calls = [(k, f"please call me at +1 (555) 555-{1000 + k} now") for k in range(40)]
+    spaced = ["call me at 555 123 4567", "call me at (555) 123-4567.", "call me at 555. 123 - 4567 or later",
+              "call me at 555 123-4567/a@b.com", "call me at 12345678 10.0.0.1", "call me at 5 or 6 or 7 1 2",
+              "call me at " + "555 123 4567 " * 20]
+    df = spark.createDataFrame([*calls, *enumerate(spaced, 100)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
+    assert [masked[k] for k in range(100, 107)] == [
+        "call me at <PHONE>", "call me at <PHONE>.", "call me at <PHONE> or later", "call me at <PHONE>/<EMAIL>",
+        "call me at <PHONE> <IP>", spaced[5], "call me at <PHONE> "]
+
+
 @pytest.mark.parametrize("common", [1, 100])
 def test_repeated_passages(spark, rows, common, monkeypatch):
     monkeypatch.setattr(substring_dedup, "COMMON", common)
