@@ -97,7 +97,7 @@ def candidates(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int,
         if k < len(taken) and taken[k][0] < end:
             continue
         string = match[0].strip("\"'.,;:!?()[]{}<>|*#$%&")
-        if len(string) <= 100 and ("@" in string[1:-1] or sum(map(str.isdigit, string)) >= LEAST_DIGITS):
+        if "@" in string[1:-1] or sum(map(str.isdigit, string)) >= LEAST_DIGITS:
             start += match[0].index(string)
             spans.append((start, start + len(string)))
     # Groups are joined over white space, but not over what a fixed form took.
@@ -124,13 +124,23 @@ def _named(string: str) -> str:
 
 def occurrences(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple]:
     """Pattern, string, kind (null for a candidate), start and end of each seed and candidate."""
-    def pattern(start: int) -> str | None:
-        before = _WORD.findall(text[max(0, start - 60):start])[-2:]
-        return " ".join(before).lower() if len(before) == 2 else None
-
-    for start, kind, end in [*found, *[(a, None, b) for a, b in candidates(text, found)]]:
-        if key := pattern(start):
-            yield key, _named(text[start:end]), kind, start, end
+    spans = [*found, *[(a, None, b) for a, b in candidates(text, found)]]
+    # The last words before ``low``; so text without words is walked back over only once.
+    low, known = 0, []
+    for start, kind, end in sorted(spans, key=lambda s: s[0]):
+        look = 64
+        while True:
+            at = max(low, start - look)
+            words = _WORD.findall(text, at, start)
+            # The first of the words may be cut, unless the walk is at its end.
+            if at == low or len(words) > 2:
+                break
+            look *= 4
+        words = [*known, *words][-2:] if at == low else words[-2:]
+        if not _WORD.match(text, start):
+            low, known = start, words
+        if len(words) == 2:
+            yield _named(" ".join(words).lower()), _named(text[start:end]), kind, start, end
 
 
 def learn_patterns(graph: DataFrame, work: Workspace) -> DataFrame:

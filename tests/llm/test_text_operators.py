@@ -98,6 +98,18 @@ def test_personal_data_forms_and_learned_contexts(spark, rows):
     assert personal_data.find_personal_data(rows).count() == len(ROWS)
 
 
+def test_contexts_are_whole_words_at_any_distance():
+    # Made-up numbers and addresses.
+    long, word = "7" * 150, "contact" * 20
+    texts = [f"my {word} number{' ' * 300}12345678", f"call me at {long}", f"{word} {word} {long} 1.2.3.4, 55555, 66666",
+             "12345678 one 12345678, two m\u00fcller@a.b 12345678", "1 " * 500 + "call me, 1234567"]
+    for text in texts:
+        seen = list(personal_data.occurrences(text, personal_data.fixed_forms(text)))
+        expected = [re.findall(r"[^\W\d_]+", text[:start])[-2:] for _, _, _, start, _ in seen]
+        assert seen and [s[0] for s in seen] == [personal_data._named(" ".join(e).lower()) for e in expected]
+    assert [s[3:] for s in personal_data.occurrences(texts[1], [])] == [(11, 161)]
+
+
 def test_numbers_in_groups_behind_a_learned_context(spark):
     # Made-up numbers.
     calls = [(k, f"please call me at +1 (555) 555-{1000 + k} now") for k in range(40)]
