@@ -32,9 +32,9 @@ from .words import mixed, ngrams, parts_of, words_of
 #: Keys in each of the two collections, and minhashes in each key.  At a similarity of 0.8, a
 #: pair shares a table with probability (1 - (1 - 0.8 ** 2) ** 8) ** 2 = 0.9994.
 KEYS, EACH = 8, 2
-#: Two sketches of 64 bits from sets that are 0.8 alike differ in 6 bits on average; over 22
-#: differ with a probability below one in a million.
-MOST_BITS = 22
+#: Two sketches of 64 bits from sets that are 0.8 alike differ in 6 bits on average; over 26
+#: differ with a probability of 4 in 100 million.
+MOST_BITS = 26
 #: Classes in a bucket whose pairs are all compared.
 FEW = 8
 #: Expected hubs of a larger bucket, turn by turn.  None: every class outside its largest component.

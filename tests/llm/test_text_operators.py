@@ -211,6 +211,18 @@ def test_near_duplicates(spark, rows):
     assert near_dedup.near_duplicates(df.limit(0), 2).count() == 0
 
 
+def linked(spark, common, left, right):
+    """Whether two texts with ``common`` words and one of their own are near-duplicates as sets of words."""
+    texts = [" ".join(f"w{k}" for k in [*common, own]) for own in (left, right)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return len({r.component_id for r in near_dedup.near_duplicates(df, 1).collect()}) == 1
+
+
+def test_near_duplicates_with_unlike_sketches(spark):
+    # These are exactly 80 % alike, but their sketches differ in 25 of 64 bits.
+    assert linked(spark, [3078, 1900, 332, 2986, 334, 3702, 3143, 1851], 3977, 2457)
+
+
 def test_near_duplicates_in_large_buckets(spark):
     """Made-up variants of one text, some linked and some not, against all pairs."""
     rng = np.random.default_rng(5)
