@@ -100,9 +100,9 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """Each document's class and full set, as the upper halves of its codes."""
+    """Each document's class and full set of codes."""
     schema = T.StructType([T.StructField("id", T.LongType()),
-                           T.StructField("codes", T.ArrayType(T.IntegerType()))])
+                           T.StructField("codes", T.ArrayType(T.LongType()))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +110,7 @@ def _full_sets(documents: DataFrame, size: int) -> DataFrame:
                 sets = [x for x in shingle_sets(part.column("text"), size) if len(x)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([class_of(x) for x in sets], pa.int64()),
-                     pa.array([(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets],
-                              pa.list_(pa.int32()))], names=schema.names)
+                     pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], names=schema.names)
 
     return documents.select("text").mapInArrow(read, schema)
 

@@ -223,6 +223,11 @@ def test_near_duplicates_with_unlike_sketches(spark):
     assert linked(spark, [3078, 1900, 332, 2986, 334, 3702, 3143, 1851], 3977, 2457)
 
 
+def test_near_duplicates_tell_alike_codes_apart(spark):
+    # The codes of the last two words have equal upper halves; the texts are 7/9 alike.
+    assert not linked(spark, range(7), 15092, 127371)
+
+
 def test_near_duplicates_in_large_buckets(spark):
     """Made-up variants of one text, some linked and some not, against all pairs."""
     rng = np.random.default_rng(5)
