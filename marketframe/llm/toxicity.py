@@ -1,7 +1,8 @@
 """Score texts for toxicity with a small bidirectional gated recurrent network.
 
-A text is read in windows of ``WINDOW`` words, each starting ``STEP`` words
-after the one before, so every word is seen with its neighbours on both sides.
+A text is read in all its windows of ``WINDOW`` words, one starting at each word,
+so every passage that fits a window is seen whole.  Training picks its examples
+from every ``STEP``-th window.
 A word enters as its own learned vector (zero for words unknown in training)
 next to the mean of learned vectors of its hashed character trigrams.  Two
 gated recurrent layers read the window in both directions, attention pools
@@ -36,13 +37,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def window_starts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_starts(words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and length of every window; a text without words has one of length 0."""
     counts = words.counts()
-    each = np.maximum(-(-(counts - WINDOW) // STEP), 0) + 1
+    each = np.maximum(-(-(counts - WINDOW) // step), 0) + 1
     text = np.repeat(np.arange(len(counts)), each)
     turn = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
-    start = np.minimum(turn * STEP, np.maximum(counts[text] - WINDOW, 0))
+    start = np.minimum(turn * step, np.maximum(counts[text] - WINDOW, 0))
     return text, words.first[:-1][text] + start, np.minimum(counts[text], WINDOW)
 
 
@@ -84,9 +85,9 @@ class ToxicityModel:
             out[:, SIZE:] = sums / (words.ends - words.starts)[:, None]
         return out
 
-    def logits(self, column: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, column: pa.Array, words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Text and logit of every window."""
-        text, start, length = window_starts(words)
+        text, start, length = window_starts(words, step)
         x = np.concatenate([self.inputs(column, words), np.zeros((WINDOW, 2 * SIZE), np.float32)])
         ahead, back = (x @ self.p["w" + d] + self.p["b" + d] for d in "fb")
         out = np.empty(len(text), dtype=np.float32)
@@ -209,7 +210,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5, updates:
     model = _first_model(words, y, rng)
     p, rate = model.p, 0.01
     rows, buckets = model.known(words.codes), trigram_buckets(flat_bytes(column)[0])
-    text, start, length = window_starts(words)
+    text, start, length = window_starts(words, STEP)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     t = 0
     # The first choice of windows goes by the strongest single word.
@@ -253,7 +254,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5, updates:
                     p[k] -= (rate * slow * (mean[k] / (1 - 0.9 ** t))
                              / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
         if turn + 1 < rounds:
-            found = model.logits(column, words)[1]
+            found = model.logits(column, words, STEP)[1]
     return model
 
 

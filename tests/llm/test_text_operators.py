@@ -84,6 +84,13 @@ def test_mix_meets_targets(spark):
     assert mixing.systematic_copies(sized.limit(0)).count() == 0
 
 
+def test_toxicity_windows_start_at_every_word():
+    texts = toxicity.words_of(toxicity.pa.array(["w " * 40, "", "w w"]))
+    text, start, length = toxicity.window_starts(texts)
+    assert text.tolist() == [0] * 9 + [1, 2] and start.tolist() == [*range(9), 40, 40]
+    assert length.tolist() == [32] * 9 + [0, 2]
+
+
 def test_personal_data_forms_and_learned_contexts(spark, rows):
     # Made-up addresses and numbers.
     calls = [(k, f"please call me at +1 (555) 555-{1000 + k} now") for k in range(12)]
