@@ -1,7 +1,7 @@
 """Ready-made jobs: each applies one text operator to the tables below a folder.
 
 Every job has the signature ``job(spark, data_dir)``; ``data_dir`` holds
-``documents``, ``labels`` and ``conversations`` as Parquet.  Tokenizer files are
+``documents``, ``labels``, ``conversations`` and ``embeddings`` as Parquet.  Tokenizer files are
 looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, mixing, near_dedup, personal_data, quality, substring_dedup, token_files,
-               toxicity)
+from . import (bpe, clustering, mixing, near_dedup, personal_data, quality, substring_dedup, token_counts,
+               token_files, toxicity, whitening)
 
 #: Id that ends each document in token files.
 END_ID = 2
+#: Tokens that fit a training sequence.
+MOST_TOKENS = 1024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,19 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and list where each lies."""
     return token_files.read_token_files(token_files.write_token_files(
         table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID))
+
+
+def token_counts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens and mark those that don't fit a training sequence."""
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the eight main directions, uncorrelated and of variance 1."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), components=8, steps=1024, origin=100_000)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding in one of 16 clusters."""
+    return clustering.cluster_vectors(table(spark, data_dir, "embeddings"))

@@ -140,6 +140,13 @@ def words_of(column: pa.Array, separators: bytes = WHITE_SPACE,
     return Words(codes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit codes of spans of ``data``, equal for equal bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts])
+
+
 def mixed(codes: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit codes over all their bits."""
     codes = (codes ^ (codes >> np.uint64(32))) * _MIX
