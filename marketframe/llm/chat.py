@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from .words import light_parts, parts_of
+
+#: Bytes of text that are encoded at once; the tokenizer's own results take some hundred times as much.
+ENCODED_BYTES = 1 << 18
 START, ROLE_END, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 _CONTROL = re.compile(r"<(\\*)\|")
@@ -67,14 +71,19 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, _ = _plain_tokenizer(tokenizer)
+
+        def ids_of(texts: list[str]) -> list[bytes]:
+            return [np.array(e.ids, dtype="<i4").tobytes() for e in own.encode_batch(texts, add_special_tokens=False)]
+
         for batch in batches:
-            columns = [batch.column("conv_id"), batch.column("turn")]
-            texts = [[escape(t or "") for t in batch.column(c).to_pylist()] for c in ("role", "text")]
-            columns += [pa.array(t, pa.string()) for t in texts]
-            columns += [pa.array([np.array(e.ids, dtype="<i4").tobytes()
-                                  for e in own.encode_batch(t, add_special_tokens=False)], pa.binary())
-                        for t in texts]
-            yield pa.RecordBatch.from_arrays(columns, names=pieces.names)
+            for part in parts_of(batch, "text", ENCODED_BYTES):
+                roles, texts = ([escape(t or "") for t in part.column(c).to_pylist()] for c in ("role", "text"))
+                distinct = sorted(set(roles))
+                role_ids = dict(zip(distinct, ids_of(distinct)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("conv_id"), part.column("turn"), pa.array(roles, pa.string()),
+                     pa.array(texts, pa.string()), pa.array([role_ids[r] for r in roles], pa.binary()),
+                     pa.array(ids_of(texts), pa.binary())], names=pieces.names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, start = _plain_tokenizer(tokenizer)
@@ -125,7 +134,7 @@ def read_turns(formatted: DataFrame, tokenizer: str, keep: Sequence[str] = ()) -
         def text_of(ids: np.ndarray) -> str:
             return unescape(own.decode(ids.tolist(), skip_special_tokens=False)) if len(ids) else ""
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in light_parts(whole)):
             turns, learned = [], []
             for ids, mask in zip(batch.column("ids"), batch.column("loss_mask")):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy()

@@ -24,20 +24,24 @@ from pyspark.sql import types as T
 from .training import labelled_sample
 from .words import Words, flat_bytes, parts_of, words_of
 
-WINDOW, STEP = 32, 16
+WINDOW, STEP = 16, 8
 SIZE = 8
 TRIGRAMS = 4096
 SLOTS = 1 << 17
 #: Letters and digits of ASCII and all other bytes above it make up words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 BATCH = 1024
+#: Full windows that are scored side by side; their states fit a processor's cache.
+SIDE_BY_SIDE = 2048
+#: Bytes of text whose words are looked at together.
+PART = 1 << 20
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def window_starts(words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_starts(words: Words, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and length of every window; a text without words has one of length 0."""
     counts = words.counts()
     each = np.maximum(-(-(counts - WINDOW) // step), 0) + 1
@@ -47,13 +51,23 @@ def window_starts(words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray,
     return text, words.first[:-1][text] + start, np.minimum(counts[text], WINDOW)
 
 
-def trigram_buckets(data: np.ndarray) -> np.ndarray:
-    """Bucket of the three bytes around each place, in lower case."""
-    folded = np.concatenate([[32], data, [32]]).astype(np.uint32)
+def split_words(column: pa.Array) -> Iterator[tuple[pa.Array, Words]]:
+    """Runs of texts of about ``PART`` bytes, and their words."""
+    for part in parts_of(pa.RecordBatch.from_arrays([column], names=["text"]), "text", PART):
+        yield part.column(0), words_of(part.column(0), SEPARATORS, lower=True)
+
+
+def trigram_buckets(column: pa.Array) -> np.ndarray:
+    """Bucket of the three bytes around each place of the texts, in lower case; spaces lie around a text."""
+    data, offsets = flat_bytes(column)
+    folded = data.astype(np.uint32)
     folded[(folded >= 65) & (folded <= 90)] += 32
     folded[folded < 48] = 32
-    packed = folded[:-2] | folded[1:-1] << np.uint32(8) | folded[2:] << np.uint32(16)
-    return ((packed * np.uint32(2654435761)) >> np.uint32(20)).astype(np.int64)
+    before, after = np.roll(folded, 1), np.roll(folded, -1)
+    borders = offsets[:-1][np.diff(offsets) > 0]
+    before[borders] = after[borders - 1] = 32
+    packed = before | folded << np.uint32(8) | after << np.uint32(16)
+    return ((packed * np.uint32(2654435761)) >> np.uint32(20)).astype(np.uint16)
 
 
 @dataclass
@@ -71,11 +85,10 @@ class ToxicityModel:
 
     def inputs(self, column: pa.Array, words: Words) -> np.ndarray:
         """Input vector of every word."""
-        data, _ = flat_bytes(column)
         out = np.empty((len(words.codes), 2 * SIZE), dtype=np.float32)
         out[:, :SIZE] = self.p["word"][self.known(words.codes)]
         if len(words.codes):
-            vectors = self.p["trigram"][trigram_buckets(data)[words.starts[0]:]]
+            vectors = self.p["trigram"][trigram_buckets(column)[words.starts[0]:]]
             # What lies between two words counts for the first of them; it is short and fixed
             # within a text, and the last word of a text ends where the text does.
             edges = np.stack([words.starts, words.ends], axis=1).ravel() - words.starts[0]
@@ -85,24 +98,69 @@ class ToxicityModel:
             out[:, SIZE:] = sums / (words.ends - words.starts)[:, None]
         return out
 
-    def logits(self, column: pa.Array, words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """Text and logit of every window."""
-        text, start, length = window_starts(words, step)
-        x = np.concatenate([self.inputs(column, words), np.zeros((WINDOW, 2 * SIZE), np.float32)])
+    def window_logits(self, x: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Logit of every window of the inputs ``x``, by its first place and its length."""
+        x = np.concatenate([x, np.zeros((WINDOW, 2 * SIZE), np.float32)])
         ahead, back = (x @ self.p["w" + d] + self.p["b" + d] for d in "fb")
-        out = np.empty(len(text), dtype=np.float32)
-        for at in range(0, len(text), BATCH):
+        out = np.empty(len(start), dtype=np.float32)
+        for at in range(0, len(start), BATCH):
             s, n = start[at:at + BATCH], length[at:at + BATCH]
             places = np.arange(WINDOW)[:, None] + s
             out[at:at + BATCH] = forward(self.p, ahead[places], back[places], n)[0]
-        return text, out
+        return out
+
+    def full_windows(self, x: np.ndarray) -> np.ndarray:
+        """Logit of the ``WINDOW`` inputs from each place of ``x`` on, for all places that have so many.
+
+        Gives what ``forward`` gives for full windows.  Neighbouring windows lie side by
+        side, so each step reads a slice of the inputs' gates.
+        """
+        count = max(len(x) - WINDOW + 1, 0)
+        half = np.repeat(np.array([0.5, 1], dtype=np.float32), [2 * SIZE, SIZE])[:, None]
+        out = np.empty(count, dtype=np.float32)
+        ways = []
+        for d, places, part in (("f", range(WINDOW), slice(SIZE)), ("b", range(WINDOW - 1, -1, -1), slice(SIZE, None))):
+            gates = half * (self.p["w" + d].T @ x.T + self.p["b" + d][:, None])
+            look = np.stack([self.p["heed"][part], self.p["out"][part]])
+            ways.append((gates, np.ascontiguousarray(half * self.p["u" + d].T), look, places))
+        for at in range(0, count, SIDE_BY_SIDE):
+            size = min(SIDE_BY_SIDE, count - at)
+            seen = np.zeros((WINDOW, 2, size), dtype=np.float32)
+            own, gate = np.empty((3 * SIZE, size), np.float32), np.empty((2 * SIZE, size), np.float32)
+            new = np.empty((SIZE, size), np.float32)
+            for gates, u, look, places in ways:
+                state = np.zeros((SIZE, size), dtype=np.float32)
+                for t in places:
+                    now = gates[:, at + t:at + t + size]
+                    np.matmul(u, state, out=own)
+                    np.add(now[:2 * SIZE], own[:2 * SIZE], out=gate)
+                    np.tanh(gate, out=gate)
+                    gate *= 0.5
+                    gate += 0.5
+                    np.multiply(gate[SIZE:], own[2 * SIZE:], out=new)
+                    new += now[2 * SIZE:]
+                    np.tanh(new, out=new)
+                    state -= new
+                    state *= gate[:SIZE]
+                    state += new
+                    seen[t] += look @ state
+            heed = np.exp(seen[:, 0] - seen[:, 0].max(axis=0))
+            out[at:at + size] = (heed * seen[:, 1]).sum(axis=0) / heed.sum(axis=0) + self.p["bias"][0]
+        return out
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        """Toxicity of every text, 0 to 1."""
+        """Toxicity of every text, 0 to 1: that of its most toxic window."""
         words = words_of(column, SEPARATORS, lower=True)
-        text, logits = self.logits(column, words)
-        top = np.full(len(column), -np.inf)
-        np.maximum.at(top, text, logits)
+        counts, top = words.counts(), np.empty(len(column))
+        few = np.flatnonzero(counts < WINDOW)
+        x = self.inputs(column, words)
+        top[few] = self.window_logits(x, words.first[few], counts[few])
+        many = np.flatnonzero(counts >= WINDOW)
+        if len(many):
+            logits = self.full_windows(x)
+            # A text's last full window starts so many words before its end; later ones run into the next text.
+            edges = np.stack([words.first[many], words.first[many + 1] - WINDOW + 1], axis=1).ravel()
+            top[many] = np.maximum.reduceat(np.append(logits, -np.inf), edges)[::2]
         return 1 / (1 + np.exp(-np.clip(top, -30, 30)))
 
 
@@ -209,7 +267,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5, updates:
         return _first_model(words_of(pa.array(["a"])), np.array([0.5]), rng)
     model = _first_model(words, y, rng)
     p, rate = model.p, 0.01
-    rows, buckets = model.known(words.codes), trigram_buckets(flat_bytes(column)[0])
+    rows, buckets = model.known(words.codes), trigram_buckets(column)
     text, start, length = window_starts(words, STEP)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     t = 0
@@ -254,7 +312,9 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5, updates:
                     p[k] -= (rate * slow * (mean[k] / (1 - 0.9 ** t))
                              / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
         if turn + 1 < rounds:
-            found = model.logits(column, words, STEP)[1]
+            found = np.concatenate([
+                model.window_logits(model.inputs(part, own), *window_starts(own, STEP)[1:])
+                for part, own in split_words(column)])
     return model
 
 
@@ -278,7 +338,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts_of(batch, "text", 1 << 20):
+            for part in parts_of(batch, "text", PART):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(model.scores(part.column("text")))], names=schema.names)
 

@@ -74,6 +74,16 @@ def parts_of(batch: pa.RecordBatch, column: str, limit: int = 2 * CHUNK) -> Iter
         at = stop
 
 
+def light_parts(batch: pa.RecordBatch, limit: int = 2 * CHUNK) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until every part has at most ``limit`` bytes or one row."""
+    if batch.num_rows < 2 or batch.nbytes <= limit:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from light_parts(batch.slice(0, half), limit)
+    yield from light_parts(batch.slice(half), limit)
+
+
 class Words(NamedTuple):
     """Codes of all words in order, the byte spans they cover, and each text's first word."""
 

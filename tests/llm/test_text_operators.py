@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,7 +59,6 @@ def test_classifiers_learn_and_take_odd_texts(rows):
     junk = [t.replace(" ", "*** ") for t in plain]
     rude = [t.replace("stone", "blockhead", 1) for t in plain]
     model = quality.fit_quality(plain[:90] + junk[:90], [1] * 90 + [0] * 90)
-    import pyarrow as pa
     from marketframe.llm.words import words_of
     column = pa.array(plain[90:] + junk[90:])
     good = model.probabilities(column, words_of(column)) >= 0.5
@@ -84,11 +84,21 @@ def test_mix_meets_targets(spark):
     assert mixing.systematic_copies(sized.limit(0)).count() == 0
 
 
-def test_toxicity_windows_start_at_every_word():
-    texts = toxicity.words_of(toxicity.pa.array(["w " * 40, "", "w w"]))
-    text, start, length = toxicity.window_starts(texts)
-    assert text.tolist() == [0] * 9 + [1, 2] and start.tolist() == [*range(9), 40, 40]
-    assert length.tolist() == [32] * 9 + [0, 2]
+def test_toxicity_is_that_of_the_worst_window():
+    """Every window of every text, one starting at each word, scored on its own."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["tree", "river", "stone", "fool"], n)) for n in (0, 1, 3, 15, 16, 17, 40, 300, 2, 16)]
+    model = toxicity.fit_toxicity([t.replace("fool", "cloud") for t in texts] + texts, [0] * 10 + [1] * 10)
+    size = toxicity.WINDOW
+    expected = []
+    for text in texts:
+        column, count = pa.array([text]), len(text.split())
+        starts = np.arange(max(count - size, 0) + 1)
+        inputs = model.inputs(column, toxicity.words_of(column, toxicity.SEPARATORS, lower=True))
+        logits = model.window_logits(inputs, starts, np.full(len(starts), min(count, size)))
+        expected.append(1 / (1 + np.exp(-logits.max())))
+    assert np.allclose(model.scores(pa.array(texts)), expected, atol=1e-5)
+    assert model.scores(pa.array(texts[:1])).shape == (1,) and len(model.scores(pa.array([], pa.string()))) == 0
 
 
 def test_personal_data_forms_and_learned_contexts(spark, rows):
