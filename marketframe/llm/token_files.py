@@ -6,13 +6,12 @@ ends.  The ends are a rising sequence, so they are stored in Elias-Fano form:
 the low bits of each value packed in a row, the high bits as a bit vector with
 one set bit per value.  That takes about two bits more per document than the
 least possible, and ``select`` finds any border from a small index of the set
-bits, without a table of 64-bit offsets.
+bits, without a table of 64-bit offsets.  The ids of the documents, which rise
+too, are kept in the same way.
 """
 
 from __future__ import annotations
 
-import re
-import struct
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ..sources.workspace import Workspace
-from .bpe import byte_values
-from .pieces import PieceCache, encode_pieces, load_tokenizer, spaced_pieces
+from .byte_pairs import byte_pairs
 from .words import parts_of
 
-#: Every so many set bits, the index keeps the position of one.
+#: Every so many bytes of the high bits, the index keeps the number of set bits before them.
 STEP = 64
-_caches: dict[str, PieceCache] = {}
+#: Place of the k-th set bit of every byte, 8 where there is none.
+_PLACES = np.array([([k for k in range(8) if byte >> k & 1] + [8] * 8)[:8] for byte in range(256)], dtype=np.int64)
 
 
 class Borders(NamedTuple):
@@ -58,82 +58,46 @@ class Select:
 
     def __init__(self, borders: Borders):
         self.borders = borders
-        self.high = np.frombuffer(borders.high, dtype=np.uint8)
-        self.low = np.frombuffer(borders.low, dtype=np.uint8)
-        ones = np.bitwise_count(self.high).astype(np.int64)
-        self.before = np.cumsum(ones) - ones
-        wanted = np.arange(0, borders.count, STEP)
-        self.index = np.searchsorted(self.before, wanted, side="right") - 1
-
-    def __getitem__(self, k: int) -> int:
-        """The ``k``-th value, from 0."""
-        if not 0 <= k < self.borders.count:
+        high = np.frombuffer(borders.high, dtype=np.uint8)
+        self.high = np.append(high, np.zeros(-len(high) % STEP, dtype=np.uint8)).reshape(-1, STEP)
+        self.low = np.frombuffer(borders.low + bytes(8), dtype=np.uint8)
+        ones = np.bitwise_count(self.high).sum(axis=1, dtype=np.int64)
+        self.index = np.cumsum(ones) - ones
+
+    def __getitem__(self, k: int | np.ndarray) -> int | np.ndarray:
+        """The ``k``-th value, from 0, or those of an array of places."""
+        k = np.asarray(k, dtype=np.int64)
+        if k.size and not 0 <= k.min() <= k.max() < self.borders.count:
             raise IndexError(k)
-        byte = int(self.index[k // STEP])
-        while byte + 1 < len(self.before) and self.before[byte + 1] <= k:
-            byte += 1
-        left, bits = k - int(self.before[byte]), int(self.high[byte])
-        for _ in range(left):
-            bits &= bits - 1
-        place = 8 * byte + (bits & -bits).bit_length() - 1
-        width, value = self.borders.low_bits, 0
+        # The index finds the run of bytes that holds the bit, counts of its bytes find the byte.
+        run = np.searchsorted(self.index, k.ravel(), side="right") - 1
+        left, values = k.ravel() - self.index[run], np.empty(k.size, dtype=np.int64)
+        for at in range(0, k.size, 1 << 14):
+            part = slice(at, at + (1 << 14))
+            upto = np.cumsum(np.bitwise_count(self.high[run[part]]), axis=1, dtype=np.int64)
+            byte = (upto <= left[part, None]).sum(axis=1)
+            before = np.where(byte > 0, np.take_along_axis(upto, np.maximum(byte - 1, 0)[:, None], axis=1)[:, 0], 0)
+            place = _PLACES[self.high[run[part], byte], left[part] - before]
+            values[part] = (run[part] * STEP + byte) * 8 + place - k.ravel()[part]
+        width, bit = self.borders.low_bits, k.ravel() * self.borders.low_bits
+        low = np.zeros(k.size, dtype=np.int64)
         for j in range(width):
-            bit = k * width + j
-            value |= (int(self.low[bit >> 3]) >> (bit & 7) & 1) << j
-        return (place - k) << width | value
+            low |= (self.low[(bit + j) >> 3].astype(np.int64) >> ((bit + j) & 7) & 1) << j
+        values = values << width | low
+        return values.reshape(k.shape) if k.ndim else int(values[0])
 
     def all(self) -> np.ndarray:
         """All values in order."""
-        count, width = self.borders.count, self.borders.low_bits
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:count]
-        low = np.unpackbits(self.low, count=count * width, bitorder="little").reshape(count, width)
-        values = low.astype(np.int64) @ (1 << np.arange(width, dtype=np.int64))
-        return (places - np.arange(count)) << width | values
+        return self[np.arange(self.borders.count)]
 
 
-BLOCKS = T.StructType([
-    T.StructField("block", T.LongType()), T.StructField("n_ids", T.LongType()),
-    T.StructField("n_docs", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
-    T.StructField("id_bytes", T.IntegerType()), T.StructField("ids", T.BinaryType()),
-    T.StructField("low_bits", T.IntegerType()), T.StructField("low", T.BinaryType()),
-    T.StructField("high", T.BinaryType())])
-
-
-#: Characters by which a byte-level vocabulary writes bytes, by the Latin-1 character of the byte.
-_WRITTEN = {byte: character for character, byte in byte_values().items()}
-
-
-def _as_bytes(piece: str) -> str | None:
-    """A word of Latin letters, maybe after a space, in the characters of a byte-level vocabulary."""
-    if not piece.removeprefix(" ").isalpha():
-        return None
-    if piece.isascii():
-        return piece.replace(" ", _WRITTEN[32])
-    return piece.encode().decode("latin-1").translate(_WRITTEN) if max(piece) < "\u0250" else None
-
-
-#: A word at the start of a piece.  The tokenizer's pattern starts afresh after it.
-_WORD = re.compile(r" ?[^\W\d_]+")
-
-
-def _ids_of(tokenizer: str) -> PieceCache:
-    """Cache from pieces to their ids as little-endian 32-bit integers."""
-    if tokenizer not in _caches:
-        own = load_tokenizer(tokenizer)
-        parts = PieceCache(lambda pieces: (
-            struct.pack(f"<{len(ids)}I", *ids) for ids in encode_pieces(own, pieces, _as_bytes)))
-        special = [t.content for t in own.get_added_tokens_decoder().values()]
-
-        def encode(pieces: list[str]) -> Iterator[bytes]:
-            cuts = [m.end() if (m := _WORD.match(p)) and not any(s in p for s in special) else 0
-                    for p in pieces]
-            split = [(p[:c], p[c:]) for p, c in zip(pieces, cuts)]
-            parts.fill({x for pair in split for x in pair})
-            for head, rest in split:
-                yield parts[head] + parts[rest]
-
-        _caches[tokenizer] = PieceCache(encode)
-    return _caches[tokenizer]
+#: Borders and document ids are Elias-Fano sequences; ``first_doc`` is the first id, from which the
+#: others are counted, and documents without an id come after those ``n_named`` that have one.
+_SEQUENCE = pa.struct([("count", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary())])
+_BLOCKS = pa.schema([("block", pa.int64()), ("n_ids", pa.int64()), ("n_docs", pa.int64()), ("ends", _SEQUENCE),
+                     ("first_doc", pa.int64()), ("n_named", pa.int64()), ("doc_ids", _SEQUENCE),
+                     ("id_bytes", pa.int32()), ("ids", pa.binary())])
+BLOCKS = from_arrow_schema(_BLOCKS)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int,
@@ -146,25 +110,22 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int,
     stored blocks.
     """
     work = workspace or Workspace(documents.sparkSession)
-    wide = load_tokenizer(tokenizer).get_vocab_size() > 1 << 16 or end_id >= 1 << 16
-    width = 4 if wide else 2
+    width = 4 if byte_pairs(tokenizer).size > 1 << 16 or end_id >= 1 << 16 else 2
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = _ids_of(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        own = byte_pairs(tokenizer)
         for batch in batches:
-            for part in parts_of(batch, "text"):
-                pieces = [spaced_pieces(t) if t else [] for t in part.column("text").to_pylist()]
-                cache.fill({p for own in pieces for p in own})
-                coded = [b"".join([*map(cache.__getitem__, own), end]) for own in pieces]
-                ends = np.cumsum([len(c) // 4 for c in coded])
-                borders = Borders.of(ends)
-                ids = np.frombuffer(b"".join(coded), dtype="<u4").astype(f"<u{width}")
+            for part in parts_of(batch, "text", 1 << 20):
+                ids, ends = own.encode(part.column("text"))
+                ids = np.insert(ids, ends, end_id).astype(f"<u{width}")
+                named = part.column("doc_id").drop_null().to_numpy()
+                first = int(named[0]) if len(named) else 0
                 yield pa.RecordBatch.from_pylist([{
-                    "block": int(part.column("_place")[0].as_py()), "n_ids": int(ends[-1]),
-                    "n_docs": len(coded), "doc_ids": part.column("doc_id").to_pylist(),
-                    "id_bytes": width, "ids": ids.tobytes(), "low_bits": borders.low_bits,
-                    "low": borders.low, "high": borders.high}], schema=_BLOCKS_ARROW)
+                    "block": part.column("_place")[0].as_py(), "n_ids": len(ids), "n_docs": len(ends),
+                    "ends": Borders.of(ends + np.arange(1, len(ends) + 1))._asdict(), "first_doc": first,
+                    "n_named": len(named), "doc_ids": Borders.of(named - first)._asdict(),
+                    "id_bytes": width, "ids": ids.tobytes()}], schema=_BLOCKS)
 
     rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .repartitionByRange(*order).sortWithinPartitions(*order)
@@ -172,40 +133,36 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int,
     return work.write(rows.mapInArrow(encode, BLOCKS), name)
 
 
-_BLOCKS_ARROW = pa.schema([
-    ("block", pa.int64()), ("n_ids", pa.int64()), ("n_docs", pa.int64()),
-    ("doc_ids", pa.list_(pa.int64())), ("id_bytes", pa.int32()), ("ids", pa.binary()),
-    ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary())])
-
-
 def read_token_files(blocks: DataFrame) -> DataFrame:
     """Read stored blocks back: doc_id, start, n_tokens and ids_crc32 of every document.
 
     ``start`` counts the ids of all documents before it, over all blocks, and
     ``ids_crc32`` is over its ids as little-endian unsigned 32-bit integers.
     """
-    # One small row for each block: the running total needs no more than these.
-    totals = blocks.select("block", "n_ids").withColumn(
-        "_before", F.coalesce(F.sum("n_ids").over(
-            Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("doc_id", T.LongType()),
-                           T.StructField("_start", T.LongType()),
-                           T.StructField("n_tokens", T.LongType()),
-                           T.StructField("ids_crc32", T.LongType())])
+    # Blocks of one task share the upper bits of their numbers, so totals run within tasks, then over them.
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.select("block", "n_ids", F.shiftright("block", 33).alias("_task"))
+    tasks = sizes.groupBy("_task").agg(F.sum("n_ids").alias("n_ids"), F.min("block").alias("block")).select(
+        "_task", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("_others"))
+    totals = sizes.join(tasks, "_task").select("block", (F.col("_others") + F.coalesce(F.sum("n_ids").over(
+        Window.partitionBy("_task").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_before"))
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("block", "doc_id", "_start", "n_tokens", "ids_crc32")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 x = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                ends = Select(Borders(x["n_docs"], x["low_bits"], x["low"], x["high"])).all()
+                documents, named = np.arange(x["n_docs"]), np.arange(x["n_named"])
+                ends = Select(Borders(**x["ends"]))[documents]
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(x["ids"], dtype=f"<u{x['id_bytes']}").astype("<u4")
+                doc_ids = pa.array(Select(Borders(**x["doc_ids"]))[named] + x["first_doc"])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ends), x["block"])), pa.array(x["doc_ids"], pa.int64()),
+                    pa.array(np.full(len(ends), x["block"])),
+                    pa.concat_arrays([doc_ids, pa.nulls(len(ends) - len(named), pa.int64())]),
                     pa.array(starts), pa.array(ends - starts),
                     pa.array([zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)], pa.int64())],
                     names=schema.names)
 
-    return (blocks.mapInArrow(read, schema).join(totals.select("block", "_before"), "block")
-            .select("doc_id", (F.col("_start") + F.col("_before")).alias("start"), "n_tokens",
-                    "ids_crc32"))
+    return (blocks.mapInArrow(read, schema).join(totals, "block")
+            .select("doc_id", (F.col("_start") + F.col("_before")).alias("start"), "n_tokens", "ids_crc32"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marketframe.llm import queries, token_counts
+from marketframe.llm import byte_pairs, queries, token_counts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["'s", "'re", "'ll", "'", "s", "t", " ", "  ", "\n", "\t", "a", "the", "é", "中", "文字", "　",
@@ -32,8 +33,12 @@ def test_counts_equal_the_library(library):
     texts += ["".join(chr(rng.choice([rng.randint(0, 0xd7ff), rng.randint(0xe000, 0x10ffff)]))
                       for _ in range(rng.randint(0, 12))) for _ in range(5000)]
     texts += [f"x'{end}" for end in "stmd"] + ["中" * 3000, "".join(rng.choices("ACGT", k=20_000)), "<|endo", "ftext|>"]
-    size, count = token_counts.TokenCounter(PATH).counts(pa.array(texts))
+    own = byte_pairs.BytePairs(PATH)
+    size, count = own.counts(pa.array(texts))
     assert count.tolist() == lengths(library, texts) and size.tolist() == [len(t.encode()) for t in texts]
+    ids, ends = own.encode(pa.array(texts))
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert ends.tolist() == np.cumsum([len(e) for e in expected]).tolist() and ids.tolist() == sum(expected, [])
 
 
 def test_rows_of_a_table(spark, library):
