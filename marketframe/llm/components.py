@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ..sources.workspace import Workspace
 
-#: A stored table of at most so many narrow rows (some 16 bytes each) may be broadcast.
-BROADCAST_ROWS = 2_000_000
+#: A stored table of at most so many bytes may be broadcast.
+BROADCAST_BYTES = 32 << 20
 
 
-def small(stored: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a stored table if its row count is low enough; else Spark decides."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def small(stored: DataFrame, row_bytes: int = 32) -> DataFrame:
+    """Ask for a broadcast of a stored table if it is small enough, by rows of ``row_bytes``; else Spark decides."""
+    return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
 
 
 def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFrame:

@@ -13,6 +13,11 @@ first compared with about one of them, the hub, then with some more, which joins
 large groups of copies without comparing all their pairs.  What is left is
 exact: where a bucket still holds several components, every class outside the
 largest is compared with all classes of the others, so no link is lost.
+
+Pairs that can't be linked are left out early by a short bitmap of each set.  It
+tells for each of its bits whether an odd number of the set's members fall there.
+Every bit in which two bitmaps differ stands for a member that only one of the
+sets has, and linked sets have few of those.  So this drops no link.
 """
 
 from __future__ import annotations
@@ -27,14 +32,15 @@ from pyspark.sql import types as T
 
 from ..sources.workspace import Workspace
 from .components import connected_components, small
+from .names import on_plain_names
 from .words import mixed, ngrams, parts_of, words_of
 
 #: Keys in each of the two collections, and minhashes in each key.  At a similarity of 0.8, a
 #: pair shares a table with probability (1 - (1 - 0.8 ** 2) ** 8) ** 2 = 0.9994.
 KEYS, EACH = 8, 2
-#: Two sketches of 64 bits from sets that are 0.8 alike differ in 6 bits on average; over 26
-#: differ with a probability of 4 in 100 million.
-MOST_BITS = 26
+#: 64-bit parts of a set's bitmap.
+BITMAP = 16
+OWN_BYTES = 8 * BITMAP + 64
 #: Classes in a bucket whose pairs are all compared.
 FEW = 8
 #: Expected hubs of a larger bucket, turn by turn.  None: every class outside its largest component.
@@ -63,6 +69,12 @@ def minhashes(codes: np.ndarray) -> np.ndarray:
                    for k in range(0, len(codes), 4096)], axis=0)
 
 
+def bitmap(codes: np.ndarray) -> np.ndarray:
+    """Parity of the number of codes that fall on each bit."""
+    odd = np.bincount((codes & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def class_of(codes: np.ndarray) -> int:
     """One number for a whole set, equal for equal sets."""
     total = mixed(codes.sum(keepdims=True) + mixed(mixed(codes ^ np.uint64(99)).sum(keepdims=True)))
@@ -70,15 +82,14 @@ def class_of(codes: np.ndarray) -> int:
 
 
 SIGNATURE = [T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
-             T.StructField("_keys", T.ArrayType(T.LongType())), T.StructField("_sketch", T.LongType())]
+             T.StructField("_keys", T.ArrayType(T.LongType())), T.StructField("_bitmap", T.ArrayType(T.LongType()))]
 
 
 def signatures(documents: DataFrame, size: int) -> DataFrame:
-    """Size, class, keys and sketch of each document's set; a null class without one."""
+    """Size, class, keys and bitmap of each document's set; a null class without one."""
     schema = T.StructType([documents.schema["doc_id"], *SIGNATURE])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shifts = np.arange(0, 64, 2, dtype=np.uint64)
         for batch in batches:
             for part in parts_of(batch, "text"):
                 rows = []
@@ -88,10 +99,8 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
                         continue
                     low = mixed(minhashes(codes))
                     keys = mixed(ngrams(low, EACH)[::EACH])
-                    sketch = np.bitwise_or.reduce((low & np.uint64(3)) << shifts[:len(low)])
-                    rows.append((len(codes), class_of(codes), keys.view(np.int64),
-                                 int(sketch.view(np.int64))))
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
+                    rows.append((len(codes), class_of(codes), keys.view(np.int64), bitmap(codes)))
+                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]],
                     names=schema.names)
@@ -127,13 +136,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket in different components whose sizes and sketches allow a link."""
+    """Pairs of a bucket in different components whose sizes and bitmaps allow a link."""
     x, y = left.alias("x"), right.alias("y")
+    apart = sum((F.bit_count(F.get("x._bitmap", F.lit(k)).bitwiseXOR(F.get("y._bitmap", F.lit(k))))
+                 for k in range(BITMAP)), F.lit(0))
     return (
         x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
                & (100 * F.least("x.n_shingles", "y.n_shingles")
                   >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-               & (F.bit_count(F.col("x._sketch").bitwiseXOR(F.col("y._sketch"))) <= MOST_BITS))
+               & ((100 + percent) * apart <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
 
 
@@ -144,7 +155,7 @@ def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | Non
     Hubs are drawn from outside the bucket's largest component, about ``hubs`` for each or all.
     """
     # Dealt by class: a large bucket's comparisons are spread over tasks.
-    many = members.filter(F.col("_size") > FEW).repartition("id").join(small(own), "id")
+    many = members.filter(F.col("_size") > FEW).repartition("id").join(small(own, OWN_BYTES), "id")
     largest = (many.groupBy("bucket", "component").agg(F.count("*").alias("_classes"))
                .groupBy("bucket").agg(F.count("*").alias("_components"),
                                       F.max(F.struct("_classes", "component")).alias("_largest"))
@@ -152,7 +163,7 @@ def _hub_pairs(members: DataFrame, own: DataFrame, percent: int, hubs: int | Non
     drawn = many.join(largest, "bucket").filter("component <> _largest")
     if hubs is not None:
         drawn = drawn.filter(F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 20)) * F.col("_size") < hubs << 20)
-    return _candidates(many, small(work.write(drawn, "hubs")), percent)
+    return _candidates(many, small(work.write(drawn, "hubs"), OWN_BYTES), percent)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
@@ -172,7 +183,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     classes = work.write(
         signed.filter("id is not null and doc_id is not null").groupBy("id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-             F.first("_keys").alias("_keys"), F.first("_sketch").alias("_sketch")), "classes")
+             F.first("_keys").alias("_keys"), F.first("_bitmap").alias("_bitmap")), "classes")
     tables = [F.xxhash64(F.lit(i * KEYS + j), F.col("_keys")[i], F.col("_keys")[KEYS + j])
               for i in range(KEYS) for j in range(KEYS)]
     placed = classes.select("id", F.explode(F.array(*tables)).alias("bucket"))
@@ -185,9 +196,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     if sets.select("id").distinct().count() < sets.count():
         # Some rows are repeated: one copy of each set is enough.
         sets = work.write(sets.groupBy("id").agg(F.first("codes").alias("codes")), "sets")
-    own = work.write(classes.select("id", "n_shingles", "_sketch").join(small(met), "id")
+    own = work.write(classes.select("id", "n_shingles", "_bitmap").join(small(met), "id")
                      .withColumn("component", F.col("id")), "own")
-    few = members.filter(F.col("_size") <= FEW).join(small(own), "id")
+    few = members.filter(F.col("_size") <= FEW).join(small(own, OWN_BYTES), "id")
     links = work.write(_confirmed(work.write(_candidates(few, few, percent).distinct(), "pairs"), sets, percent),
                        "links")
     for hubs in HUBS:
@@ -215,7 +226,11 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80,
 
     Of rows with equal doc_id and text one stays.  Texts without words are alike to none.
     """
-    work = workspace or Workspace(documents.sparkSession)
+    return on_plain_names(documents, ("doc_id", "text"), lambda rows: _one_of_each(
+        rows, size, percent, workspace or Workspace(documents.sparkSession)))
+
+
+def _one_of_each(documents: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
     own = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id")
     found = near_duplicates(documents.select(own, "text"), size, percent, work)
     kept = work.write(found.filter("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
@@ -226,4 +241,4 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80,
     if kept.filter("_rows > 1").limit(1).count():
         rows = rows.filter("_rows = 1").unionByName(
             rows.filter("_rows > 1").dropDuplicates(["doc_id", "text"]))
-    return rows.select(documents.columns)
+    return rows

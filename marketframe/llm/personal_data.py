@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..sources.workspace import Workspace
 from .components import small
+from .names import on_plain_names
 from .words import parts_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -228,6 +229,10 @@ def mask_personal_data(documents: DataFrame, workspace: Workspace | None = None)
 
     Overlapping spans are replaced as one, by the kind of the first.  Null texts stay null.
     """
+    return on_plain_names(documents, ("text",), lambda rows: _masked(rows, workspace))
+
+
+def _masked(documents: DataFrame, workspace: Workspace | None) -> DataFrame:
     schema = documents.schema
     place = documents.columns.index("text")
 
