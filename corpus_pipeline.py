@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import bpe, mixing, near_dedup, personal_data, toxicity
+from marketframe.llm.names import on_plain_names
 from marketframe.llm.queries import table, tokenizer_file
 from marketframe.sources.workspace import Workspace
 
@@ -20,7 +21,7 @@ from marketframe.sources.workspace import Workspace
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.train_toxicity(docs, table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").drop("toxicity")
+    return on_plain_names(docs, ("text",), lambda rows: toxicity.score_toxicity(rows, model).filter("toxicity < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +37,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target weights."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    copies = mixing.systematic_copies(sized).filter("copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    def mix(rows: DataFrame) -> DataFrame:
+        copies = mixing.systematic_copies(rows.withColumn("size", mixing.word_count(F.col("text"))))
+        return copies.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+
+    return on_plain_names(docs, ("doc_id", "source", "text"), mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
