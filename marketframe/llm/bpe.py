@@ -1,17 +1,13 @@
 """Encode and decode texts with a byte-pair tokenizer, split at forced boundaries.
 
-A pair of neighbouring bytes that occurs inside no vocabulary token can't be
-merged over, so a cut between the two is certain: the fragments on both sides
-are encoded independently and their ids concatenated.  White space occurs in no
-token of the tokenizers this module takes; further cuts fall between an ASCII
-letter or digit and the punctuation after it, where the tokenizer's own split
-pattern starts afresh.
+Texts are cut wherever no vocabulary token holds the two bytes on both sides of
+the cut.  The fragments are encoded on their own and their ids concatenated,
+which gives the ids of the whole text.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,81 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .pieces import PieceCache, encode_pieces, load_tokenizer
+from .byte_pairs import byte_pairs, load_tokenizer
 from .words import parts_of
 
-_AFTER_WORD = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
 
-
-def byte_values() -> dict[str, int]:
-    """Byte that each character of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for themselves; the other bytes, in
-    order, are written as the characters from U+0100 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
-def joined_pairs(vocabulary: list[str], special: list[str], word_end: str) -> np.ndarray:
-    """256 x 256 table: true where two bytes are neighbours inside some token."""
-    value, pairs = byte_values(), np.zeros((256, 256), dtype=bool)
-    tokens = [[value[c] for c in t.removesuffix(word_end)] for t in vocabulary if t not in special]
-    for token in [*tokens, *[list(t.encode()) for t in special]]:
-        pairs[token[:-1], token[1:]] = True
-    return pairs
-
-
-class Codec:
-    """Encodes words by their fragments; each distinct word is worked out once."""
-
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
-        if self.tokenizer.decoder is not None:
-            raise ValueError("a tokenizer with a decoder of its own can't be decoded by fragments")
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        self.token = {i: t for t, i in vocabulary.items()}
-        self.pairs = joined_pairs(list(vocabulary), special,
-                                  self.tokenizer.model.end_of_word_suffix or "")
-        self.fragments = PieceCache(self._encode_fragments)
-        self.words = PieceCache(self._encode_words)
-
-    def cut(self, word: bytes) -> list[bytes]:
-        """Fragments of a word without white space, cut at forced boundaries."""
-        cuts = [m.start() for m in _AFTER_WORD.finditer(word)
-                if not self.pairs[word[m.start() - 1], word[m.start()]]]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-
-    def _encode_fragments(self, fragments: list[bytes]) -> Iterator[list[int]]:
-        def plain(text: str) -> str | None:
-            return text.lower() if text.isascii() and text.isalpha() else None
-
-        return encode_pieces(self.tokenizer, [f.decode() for f in fragments], plain)
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[str, str, int]]:
-        cut = [self.cut(w) for w in words]
-        self.fragments.fill({f for c in cut for f in c})
-        for fragments in cut:
-            ids = [i for f in fragments for i in self.fragments[f]]
-            # Without a decoder, the tokenizer decodes ids to their tokens joined by spaces.
-            yield " ".join(map(str, ids)), " ".join([self.token[i] for i in ids]), len(ids)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
-        """Decimal ids joined by one space, decoded text and number of ids of each text."""
-        split = [t.encode().split() for t in texts]
-        self.words.fill({w for words in split for w in words})
-        for words in split:
-            found = [x for x in map(self.words.__getitem__, words) if x[2]]
-            yield (" ".join([x[0] for x in found]), " ".join([x[1] for x in found]),
-                   sum([x[2] for x in found]))
+@lru_cache(maxsize=2)
+def token_names(path: str) -> dict[int, str]:
+    """Token of every id of a tokenizer file."""
+    tokenizer = load_tokenizer(path)
+    if tokenizer.decoder is not None:
+        raise ValueError("a tokenizer with a decoder of its own can't be decoded token by token")
+    return {i: t for t, i in tokenizer.get_vocab().items()}
 
 
-@lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    """The codec of a tokenizer file, shared by all tasks of a worker process."""
-    return Codec(path)
+def digests(texts: list[str]) -> pa.Array:
+    return pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
 
 
 def encode_texts(documents: DataFrame, tokenizer: str, full: bool = True) -> DataFrame:
@@ -114,17 +50,17 @@ def encode_texts(documents: DataFrame, tokenizer: str, full: bool = True) -> Dat
                    T.StructField("decoded", T.StringType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(tokenizer)
+        own, names = byte_pairs(tokenizer), token_names(tokenizer)
         for batch in batches:
-            for part in parts_of(batch, "text"):
-                done = list(own.encode([t or "" for t in part.column("text").to_pylist()]))
-                columns = [part.column("doc_id"), pa.array([n for _, _, n in done], pa.int64())]
-                columns += [pa.array([hashlib.sha256(x[k].encode()).hexdigest() for x in done],
-                                     pa.string()) for k in (0, 1)]
+            for part in parts_of(batch, "text", 1 << 20):
+                ids, ends = own.encode(part.column("text"))
+                texts = [ids[a:b].tolist() for a, b in zip([0, *ends[:-1]], ends)]
+                # Without a decoder, the tokenizer decodes ids to their tokens joined by spaces.
+                decoded = [" ".join([names[i] for i in text]) for text in texts]
+                columns = [part.column("doc_id"), pa.array(np.diff(ends, prepend=0), pa.int64()),
+                           digests([" ".join(map(str, text)) for text in texts]), digests(decoded)]
                 if full:
-                    columns += [pa.array([[int(i) for i in x[0].split()] for x in done],
-                                         pa.list_(pa.int32())),
-                                pa.array([x[1] for x in done], pa.string())]
+                    columns += [pa.array(texts, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
 
     return documents.select("doc_id", "text").mapInArrow(encode, T.StructType(fields))

@@ -5,11 +5,16 @@ of all distinct pieces lie end to end in one ragged array of symbols.  In each
 step every piece joins its pair of lowest rank, wherever that occurs in it; pieces
 without a pair to join are done.  No strings are built, and the ids are those that
 the tokenizer library gives.
+
+A pair of neighbouring bytes that occurs inside no vocabulary token can't be
+joined over.  So a cut between the two is certain, and the fragments on both sides
+are encoded on their own.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,12 +22,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Regex
+from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from .bpe import byte_values, joined_pairs
-from .pieces import load_tokenizer
-from .words import flat_bytes, span_codes
+from .words import flat_bytes, mixed, span_codes
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Rank of a pair that is never joined.
@@ -30,7 +33,44 @@ NEVER = np.iinfo(np.int32).max
 #: What the split pattern takes together with an apostrophe before it.
 SHORT_ENDINGS = ("s", "t", "m", "d")
 LONG_ENDINGS = ("re", "ve", "ll")
-PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+#: Settings of the two kinds of tokenizers: one keeps all bytes, with spaces at the start of
+#: pieces; the other lower-cases words, drops white space and marks the ends of words.
+SPACED = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+WORDS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True}, {**SPACED, "use_regex": False}]}
+WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+
+
+@lru_cache(maxsize=4)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer stored in the file ``path``, without truncation and padding."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def byte_values() -> dict[str, int]:
+    """Byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves; the other bytes, in
+    order, are written as the characters from U+0100 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def joined_pairs(vocabulary: list[str], special: list[str], word_end: str) -> np.ndarray:
+    """256 x 256 table: true where two bytes are neighbours inside some token."""
+    value, pairs = byte_values(), np.zeros((256, 256), dtype=bool)
+    tokens = [[value[c] for c in t.removesuffix(word_end)] for t in vocabulary if t not in special]
+    for token in [*tokens, *[list(t.encode()) for t in special]]:
+        pairs[token[:-1], token[1:]] = True
+    return pairs
 
 
 @lru_cache(maxsize=1)
@@ -49,11 +89,12 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def piece_starts(points: np.ndarray, borders: np.ndarray) -> np.ndarray:
+def piece_starts(points: np.ndarray, borders: np.ndarray, spaced: bool) -> np.ndarray:
     """Whether a piece starts at each code point; ``borders`` are the places where texts start.
 
-    Runs of one class make a piece, and a single space belongs to the run after
-    it.  Of longer white space before a run, the last character stands apart.
+    Runs of one class make a piece.  If ``spaced``, a single space belongs to the run
+    after it, and of longer white space before a run the last character stands
+    apart.  Otherwise every number stands alone.
     """
     kind = character_classes()[points]
     start = np.ones(len(points) + 3, dtype=bool)
@@ -62,9 +103,12 @@ def piece_starts(points: np.ndarray, borders: np.ndarray) -> np.ndarray:
     fresh[borders] = True
     fresh[len(points):] = True
     start |= fresh
-    before_run = np.flatnonzero((kind == SPACE) & start[1:len(points) + 1] & ~fresh[1:len(points) + 1])
-    start[before_run] = True
-    start[before_run[points[before_run] == 32] + 1] = False
+    if spaced:
+        before_run = np.flatnonzero((kind == SPACE) & start[1:len(points) + 1] & ~fresh[1:len(points) + 1])
+        start[before_run] = True
+        start[before_run[points[before_run] == 32] + 1] = False
+    else:
+        start[:len(points)] |= kind == NUMBER
 
     marks = np.flatnonzero((points == 39) & start[:len(points)] & ~fresh[1:len(points) + 1])
     text = np.concatenate([points, np.zeros(2, points.dtype)])
@@ -96,23 +140,23 @@ class BytePairs:
     """Encodes texts as the byte-level tokenizer in the file ``path`` does."""
 
     def __init__(self, path: str):
-        tokenizer = load_tokenizer(path)
-        parts = json.loads(tokenizer.to_str())
-        model, splitter = parts["model"], parts["pre_tokenizer"] or {}
-        added = parts["added_tokens"]
-        if (parts["normalizer"] or model["type"] != "BPE" or model["ignore_merges"] or model["dropout"]
-                or any(splitter.get(k) != v for k, v in PRE_TOKENIZER.items())
-                or any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in added)):
-            raise ValueError(f"{path} holds no plain byte-level tokenizer")
-        vocabulary, value = model["vocab"], byte_values()
-        special = {a["content"].encode(): a["id"] for a in added}
-        self.special_ids = special
-        longest = sorted(special, key=len, reverse=True)
-        self.special = re.compile(b"|".join(map(re.escape, longest))) if special else None
-        self.joined = joined_pairs([t for t in vocabulary if t.encode() not in special], [], "")
-        self.symbol = np.zeros(256, dtype=np.int64)
+        self.tokenizer = load_tokenizer(path)
+        parts = json.loads(self.tokenizer.to_str())
+        model, added = parts["model"], parts["added_tokens"]
+        self.spaced = parts["pre_tokenizer"] == SPACED
+        if ((parts["pre_tokenizer"], parts["normalizer"]) not in ((SPACED, None), (WORDS, WORD_NORMALIZER))
+                or model["type"] != "BPE" or model["ignore_merges"] or model["dropout"]
+                or any(a["single_word"] or a["lstrip"] or a["rstrip"] or a["normalized"] for a in added)):
+            raise ValueError(f"{path} holds a tokenizer of another kind")
+        vocabulary, value, end = model["vocab"], byte_values(), model["end_of_word_suffix"] or ""
+        self.special_ids = {a["content"].encode(): a["id"] for a in added}
+        longest = sorted(self.special_ids, key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, longest))) if longest else None
+        self.joined = joined_pairs([t for t in vocabulary if t.encode() not in self.special_ids], [], end)
+        # Symbols of a byte inside a word and at its end.
+        self.symbol = np.zeros((2, 256), dtype=np.int64)
         for character, byte in value.items():
-            self.symbol[byte] = vocabulary[character]
+            self.symbol[:, byte] = vocabulary[character], vocabulary[character + end]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.size = max(vocabulary.values()) + 1
         left, right, self.made = (np.array([vocabulary[x] for x in column]) for column in
@@ -172,25 +216,33 @@ class BytePairs:
 
     def pieces(self, column: pa.Array) -> Pieces:
         """Cut texts into pieces; equal ones are listed once."""
-        data, offsets = flat_bytes(column)
+        n_bytes = np.diff(flat_bytes(column)[1])
+        data, offsets, special = self._plain(column) if self.spaced else self._lower(column)
         if not len(data):
             none = np.zeros(0, dtype=np.int64)
-            return Pieces(none, none, none, none.reshape(-1, 3), np.zeros_like(offsets), np.diff(offsets))
-        special = self._special(data, offsets)
+            return Pieces(none, none, none, special, np.zeros_like(offsets), n_bytes)
         borders = np.unique(np.concatenate([offsets, special[:, :2].ravel()]))
         places = np.flatnonzero((data & 0xC0) != 0x80)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")
         start = np.zeros(len(data), dtype=bool)
-        start[places[piece_starts(points, np.searchsorted(places, borders[borders < len(data)]))]] = True
-        # No token joins these two bytes, so a cut between them changes nothing and keeps pieces short.
+        of_text = np.searchsorted(places, borders[borders < len(data)])
+        start[places[piece_starts(points, of_text, self.spaced)]] = True
+        last = np.append(start[1:], True)
         start[1:] |= ~self.joined[data[:-1], data[1:]]
         first = np.flatnonzero(start)
         sizes = np.diff(first, append=len(data))
-        _, index, which = np.unique(span_codes(data, first, first + sizes), return_index=True, return_inverse=True)
+        if not self.spaced:
+            kept = character_classes()[points[np.searchsorted(places, first, side="right") - 1]] != SPACE
+            first, sizes = first[kept], sizes[kept]
+        last = last[first + sizes - 1]
+        codes = span_codes(data, first, first + sizes)
+        _, index, which = np.unique(np.where(last, codes, mixed(codes)), return_index=True, return_inverse=True)
         own = sizes[index]
+        ends = np.zeros(own.sum(), dtype=np.int64)
+        ends[np.cumsum(own) - 1] = last[index]
         special[:, :2] = np.searchsorted(first, special[:, :2])
-        return Pieces(which, self.symbol[data[spread(first[index], own)]], own, special,
-                      np.searchsorted(first, offsets), np.diff(offsets))
+        return Pieces(which, self.symbol[ends, data[spread(first[index], own)]], own, special,
+                      np.searchsorted(first, offsets), n_bytes)
 
     def counts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bytes and tokens of every text; a null text has none."""
@@ -219,13 +271,33 @@ class BytePairs:
             start[a], count[a] = at + k, 1
         return table[spread(start, count)], np.concatenate([[0], np.cumsum(count)])[cut.first[1:]]
 
-    def _special(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Start, end and id of every special token's string in the texts."""
+    def _plain(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes of all texts, their borders, and start, end and id of every special token's string."""
+        data, offsets = flat_bytes(column)
         found, whole = [], data.tobytes()
         if self.special and self.special.search(whole):
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 found += [(*m.span(), self.special_ids[m[0]]) for m in self.special.finditer(whole, a, b)]
-        return np.array(found, dtype=np.int64).reshape(-1, 3)
+        return data, offsets, np.array(found, dtype=np.int64).reshape(-1, 3)
+
+    def _lower(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for texts in normal form and lower case; special tokens stay as they are."""
+        done, found, at = [], [], 0
+        for text in column.to_pylist():
+            raw, out, last = (text or "").encode(), [], 0
+            for match in self.special.finditer(raw) if self.special else ():
+                out += [self._normal(raw[last:match.start()]), match[0]]
+                end = at + sum(map(len, out))
+                found.append((end - len(match[0]), end, self.special_ids[match[0]]))
+                last = match.end()
+            done.append(b"".join([*out, self._normal(raw[last:])]))
+            at += len(done[-1])
+        offsets = np.concatenate([[0], np.cumsum([len(d) for d in done], dtype=np.int64)])
+        return (np.frombuffer(b"".join(done), dtype=np.uint8), offsets,
+                np.array(found, dtype=np.int64).reshape(-1, 3))
+
+    def _normal(self, raw: bytes) -> bytes:
+        return raw.lower() if raw.isascii() else self.tokenizer.normalizer.normalize_str(raw.decode()).encode()
 
 
 @lru_cache(maxsize=2)
