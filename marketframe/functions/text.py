@@ -10,7 +10,7 @@ NA_SENTINEL = "n/a"
 
 # A plain decimal number: optional sign, then digits with an optional fraction,
 # or a fraction alone (".19"), as a numeric cast of the database would accept.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Multipliers of the market-capitalization suffixes (case-sensitive).
 CAP_SUFFIX_MULTIPLIERS = {"B": 1e9, "M": 1e6}

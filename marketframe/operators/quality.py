@@ -13,29 +13,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.text import NA_SENTINEL, trim_spaces
+from ..sources.workspace import Workspace
+
+#: Keys (some 40 bytes each) that may be sent to every task.
+MOST_SENT_KEYS = 500_000
 
 
 def audit_primary_key(df: DataFrame, key: Sequence[str],
                       distinct_over: Sequence[str] | None = None,
-                      null_checked: Sequence[str] | None = None) -> DataFrame:
+                      null_checked: Sequence[str] | None = None,
+                      workspace: Workspace | None = None) -> DataFrame:
     """Key groups that repeat or hold a null key column.
 
     One row per key value (nulls grouped together) with ``n_rows`` lines and
     ``n_distinct`` distinct rows over ``distinct_over`` (default: all
     columns), null equal to null and NaN equal to NaN.  A group with a single
     line is reported only if one of ``null_checked`` (default: every key
-    column) is null in it.  The partial
-    aggregation runs before the shuffle, so a hot key costs one row per task.
+    column) is null in it.
+
+    The first pass reads the key columns alone and stores the keys to report.  The
+    second compares whole rows, but only those of these keys: the stored keys are
+    sent to every task if they are few enough, else Spark joins them.
     """
     cols = list(distinct_over) if distinct_over is not None else df.columns
     any_null = F.lit(False)
     for k in (null_checked if null_checked is not None else key):
         any_null = any_null | F.col(k).isNull()
-    counted = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*cols)).alias("n_distinct"),
-    )
-    return counted.where((F.col("n_rows") > 1) | any_null)
+    names = [f"_key_{k}" for k in range(len(key))]
+    found = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where((F.col("n_rows") > 1) | any_null)
+             .select(*[F.col(k).alias(name) for k, name in zip(key, names)]))
+    stored = (workspace or Workspace(df.sparkSession)).write(found, "reported_keys")
+    if stored.count() <= MOST_SENT_KEYS:
+        stored = F.broadcast(stored)
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in zip(key, names)]
+    return df.join(stored, same, "left_semi").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.struct(*cols)).alias("n_distinct"))
 
 
 def audit_foreign_key(child: DataFrame, parent: DataFrame, child_key: str,

@@ -38,17 +38,15 @@ def period_ends(calendar: DataFrame, start: str | dt.date | None = None,
     return ends.withColumn("period", (F.row_number().over(Window.orderBy("date")) - 1).cast("int"))
 
 
-def completeness(prices: DataFrame, n_periods: Column, threshold: float = 0.99,
-                 key: str = "symbol", count_col: str | None = None) -> DataFrame:
+def completeness(series: DataFrame, n_periods: Column, threshold: float = 0.99,
+                 count: str = "n_rows", key: str = "symbol") -> DataFrame:
     """``n_rows``, ``score = n_rows / n_periods`` and ``kept = score >= threshold`` per key.
 
-    ``count_col`` sums a per-row count instead of counting rows (for input
-    that is already aggregated).  ``n_periods`` is usually a scalar subquery.
+    ``count`` names the column of ``series`` (one row per key) that holds the
+    number of rows to score.  ``n_periods`` is usually a scalar subquery.
     """
-    n = F.sum(count_col) if count_col else F.count(F.lit(1))
-    counted = prices.groupBy(key).agg(n.cast("bigint").alias("n_rows"))
     score = F.try_divide(F.col("n_rows").cast("double"), n_periods.cast("double"))
-    return counted.withColumn("score", score) \
+    return series.select(key, F.col(count).cast("bigint").alias("n_rows")).withColumn("score", score) \
         .withColumn("kept", F.coalesce(F.col("score") >= F.lit(threshold), F.lit(False)))
 
 
@@ -67,22 +65,31 @@ def dedupe_mean(prices: DataFrame, key: Sequence[str] = ("symbol", "date"),
     )
 
 
-def align_calendar(symbols: DataFrame, ends: DataFrame, prices: DataFrame,
-                   key: str = "symbol", value: str = "adj_close") -> DataFrame:
-    """One row per symbol and period end, with the price of exactly that date.
+def period_series(prices: DataFrame, ends: DataFrame, key: str = "symbol", value: str = "adj_close",
+                  count: str = "n_values") -> DataFrame:
+    """One row per key: its rows in all, its rows on period ends, and its prices on those.
 
-    The period ends are bounded by the calendar, so they are folded into a
-    single array by a scalar subquery and exploded per symbol: a generator,
-    not a join.  Prices are matched on the exact date; an earlier or later
-    price is never used.
+    ``prices`` has one row per key and date, standing for ``count`` rows.  The
+    ends are bounded by the calendar, and so are the prices kept for a key; each
+    task keeps them apart before the shuffle, so daily prices never travel.
+    """
+    at_end = F.col("_end").isNotNull()
+    marked = prices.join(F.broadcast(ends.select(F.col("date").alias("_end"))), F.col("date") == F.col("_end"), "left")
+    return marked.groupBy(key).agg(
+        F.sum(count).alias("n_rows"), F.coalesce(F.sum(F.when(at_end, F.col(count))), F.lit(0)).alias("n_end_rows"),
+        F.collect_list(F.when(at_end, F.struct("date", F.col(value).alias("value")))).alias("prices"))
+
+
+def align_calendar(series: DataFrame, ends: DataFrame, key: str = "symbol", value: str = "adj_close") -> DataFrame:
+    """One row per key and period end, with the price of exactly that date.
+
+    ``series`` comes from :func:`period_series`.  The period ends are folded
+    into a single array by a scalar subquery and looked up per key: a generator,
+    not a join.  An earlier or later price is never used.
     """
     grid_dates = ends.agg(F.array_sort(F.collect_list(F.struct("date", "period")))).scalar()
-    grid = symbols.select(key, F.inline(grid_dates))
-    # An inner join with the distinct period ends (not a semi-join), so the
-    # optimizer keeps it above the price aggregate and that aggregate's
-    # shuffle can be shared with other consumers of the same prices.
-    at_ends = prices.join(F.broadcast(ends.select("date")), "date", "inner")
-    return grid.join(at_ends.select(key, "date", value), [key, "date"], "left")
+    known = series.select(key, F.map_from_entries("prices").alias("_prices"), F.inline(grid_dates))
+    return known.select(key, "date", "period", F.try_element_at("_prices", F.col("date")).alias(value))
 
 
 def fill_forward(df: DataFrame, maxgap: int, key: str = "symbol", order: str = "date",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import QUOTES, SCHEMAS, MarketData
-from ..sources.workspace import KeyViolation, Workspace, check_key
+from ..sources.workspace import KeyViolation, Workspace
 from .companies import COMPANY_COLUMNS, COMPANY_KEY, clean_markets, company_master_split
 from .quotes import NULL_SECTOR_TABLE, QUOTE_KEY, current_quotes_of, null_sector_quotes_of
 
@@ -25,25 +25,27 @@ TABLES = {
 
 
 def rebuild_database(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Declare every table anew, fill them in order, check them, and list their columns and rows.
+    """Declare every table, fill them in order, check them, and list their columns and rows.
 
-    A table of an earlier run is replaced by its new, empty declaration before
-    anything is filled, so a second run doubles nothing.  Keys that repeat or
-    are null, and companies of an unknown market, end the job.
+    Each table's rows are stored aside under its declared columns and types, and
+    replace the table of an earlier run once its key holds.  So a second run doubles
+    nothing, and a failed one leaves earlier tables in use.  Keys that repeat or are
+    null, and companies of an unknown market, end the job.
     """
     ws, md = workspace or Workspace(spark), MarketData(spark, data_dir)
     for name, columns in TABLES.items():
-        ws.create(name, T.StructType.fromDDL(columns))
+        if not ws.exists(name):
+            ws.create(name, T.StructType.fromDDL(columns))
 
     def fill(name: str, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        stored = ws.insert(rows, name)
-        check_key(stored, key, name)
-        return stored
+        declared = T.StructType.fromDDL(TABLES[name])
+        return ws.write(rows.select(*[F.col(f.name).cast(f.dataType) for f in declared]), name, key=key)
 
     markets = fill(MARKET_TABLE, clean_markets(md.markets), ("stock_mkt_name",))
-    companies = fill(COMPANY_TABLE, company_master_split(md.listings, markets)[0], COMPANY_KEY)
-    if companies.join(markets, "stock_mkt_name", "left_anti").limit(1).count():
+    firms = company_master_split(md.listings, markets)[0]
+    if firms.join(markets, "stock_mkt_name", "left_anti").limit(1).count():
         raise KeyViolation(f"{COMPANY_TABLE}: a company's market is not in {MARKET_TABLE}")
+    companies = fill(COMPANY_TABLE, firms, COMPANY_KEY)
     quotes = fill(QUOTES, current_quotes_of(md.quotes), QUOTE_KEY)
     fill(NULL_SECTOR_TABLE, null_sector_quotes_of(companies, quotes), QUOTE_KEY)
 

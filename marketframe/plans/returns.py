@@ -6,9 +6,10 @@ Plan, for all symbols at once:
    filter reaches the Parquet scan), identical rows once, the benchmark's
    missing first day appended.
 2. ``dedupe``: one price per ``(symbol, date)``, the mean of its delivered
-   prices.  Grouping on symbol *and* date spreads a hot symbol over all tasks,
-   and the same aggregate feeds both the completeness counts and the grid.
-3. ``completeness``: rows per symbol against the number of periods.
+   prices.  Grouping on symbol *and* date spreads a hot symbol over all tasks.
+3. ``series``: one stored row per symbol with its row counts and month-end
+   prices, from which everything below comes.
+   ``completeness``: rows per symbol against the number of periods.
 4. ``grid``: one row per kept symbol and month-end, exact-date prices.
 5. ``filled``: gaps of at most ``maxgap`` periods carried forward.
 6. ``returns``: simple returns per symbol, the first period dropped.
@@ -19,6 +20,7 @@ period, so their size is bounded by the calendar whatever the raw feed holds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,7 +33,7 @@ from ..operators.relational import drop_last_rows as drop_last
 from ..operators.relational import last_rows as bottom_rows
 from ..operators.timeseries import (align_calendar, completeness, dedupe_mean, fill_forward,
                                     gap_profile, max_by_key, period_ends, period_returns,
-                                    pivot_wide, screen_extremes)
+                                    period_series, pivot_wide, screen_extremes)
 from ..sources.csv import read_wide_csv, write_wide_csv
 from ..sources.tables import MarketData, literal_rows
 from ..sources.workspace import Workspace
@@ -105,31 +107,26 @@ class ReturnPanel:
 
     @cached_property
     def dedupe(self) -> DataFrame:
-        """Daily prices, one per ``(symbol, date)``.
+        """Daily prices, one per ``(symbol, date)``."""
+        return dedupe_mean(self.window_prices)
 
-        Stored once as a table (the lineage is cut there), because the
-        completeness counts and the month-end grid both read it; without the
-        table each would scan and shuffle the raw feed again.
+    @cached_property
+    def series(self) -> DataFrame:
+        """Row counts and month-end prices, one row per symbol.
+
+        Stored as a table, which is small and cuts the lineage: the raw feed is
+        read once, however often the returns are used.
         """
-        daily = dedupe_mean(self.window_prices)
+        series = period_series(self.dedupe, self.month_ends)
         if not self.materialize:
-            return daily
-        ws = self.workspace or Workspace(self.spark)
-        return ws.write(daily, "daily_prices", sort_by=["symbol", "date"])
+            return series
+        return (self.workspace or Workspace(self.spark)).write(series, "month_end_prices")
 
     @cached_property
     def completeness(self) -> DataFrame:
         n_periods = self.month_ends.agg(F.count(F.lit(1)) - 1).scalar()
-        counted = self.dedupe
-        if self.count == "calendar":
-            counted = counted.join(self.month_ends.select("date"), "date", "left_semi")
-            # symbols without a single month-end row still get a score of 0
-            counted = counted.unionByName(
-                self.dedupe.select("symbol").distinct()
-                .withColumn("date", F.lit(None).cast("date"))
-                .withColumn("n_values", F.lit(0).cast("bigint"))
-                .withColumn("adj_close", F.lit(None).cast("double")))
-        return completeness(counted, n_periods, self.threshold, count_col="n_values")
+        counted = "n_rows" if self.count == "rows" else "n_end_rows"
+        return completeness(self.series, n_periods, self.threshold, counted)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -137,7 +134,7 @@ class ReturnPanel:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return align_calendar(self.kept, self.month_ends, self.dedupe.drop("n_values"))
+        return align_calendar(self.series.join(self.kept, "symbol", "left_semi"), self.month_ends)
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -203,11 +200,17 @@ def panel_corner(spark: SparkSession, data_dir: str, n_symbols: int = 4,
     return corner.select("symbol", "date", "adj_close")
 
 
-def pivot_prices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window prices as one row per date and one column per symbol, duplicates averaged."""
+def pivot_prices_wide(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Window prices as one row per date and one column per symbol, duplicates averaged.
+
+    Give ``symbols`` to get these columns only.  Without them every symbol
+    becomes a column, so the list is gathered first; tables of some thousand columns are
+    the practical limit, and the long form has none.
+    """
     prices = ReturnPanel(spark, data_dir).window_prices
-    symbols = sorted(r[0] for r in prices.select("symbol").distinct().collect())
-    return pivot_wide(prices, symbols)
+    if symbols is None:
+        symbols = sorted(r[0] for r in prices.select("symbol").distinct().collect())
+    return pivot_wide(prices.where(F.col("symbol").isin(list(symbols))), symbols)
 
 
 def drop_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:

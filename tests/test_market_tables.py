@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.plans import companies, database, quotes
+from marketframe.functions.text import parse_market_cap
+from marketframe.plans import companies, database, quotes, returns
 from marketframe.sources.csv import read_wide_csv, write_wide_csv
-from marketframe.sources.quote_store import QuoteStore
+from marketframe.sources.quote_store import QuoteStore, month_number
 from marketframe.sources.tables import LISTING_COLUMNS, MarketData
 from marketframe.sources.workspace import Workspace
 
@@ -52,7 +53,7 @@ def test_quarantine_keeps_every_staged_line(spark):
         str((*row, reason)) for row, reason in zip(rows[1:], reasons))
 
 
-def test_several_tasks_write_a_year_and_deletes_touch_only_it(spark):
+def test_several_tasks_write_a_month_and_deletes_touch_only_it(spark):
     feed = MarketData(spark, data_dir("sf0.001")).quotes
     store = QuoteStore(Workspace(spark))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -61,8 +62,8 @@ def test_several_tasks_write_a_year_and_deletes_touch_only_it(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     current = store.read()
-    files = current.select(F.year("date").alias("year"), F.input_file_name().alias("file")).distinct()
-    assert files.groupBy("year").count().agg(F.max("count")).first()[0] > 1
+    files = current.select(month_number().alias("month"), F.input_file_name().alias("file")).distinct()
+    assert files.count() > len(store.manifest())
     before, gone = store.manifest(), current.agg(F.min("ticker")).first()[0]
     others = current.where(F.col("ticker") != gone).select("ticker").distinct()
     expected = current.where(F.col("ticker") != gone).count()
@@ -87,3 +88,36 @@ def test_wide_csv_holds_many_symbols(spark):
     assert back.count() == 2 * n and back.exceptAll(long).count() == 0
     with pytest.raises(Exception, match="lacks an entry"):
         write_wide_csv(long.where("ret is not null"), Workspace(spark).new_version_path("wide"))
+
+
+def test_a_late_quote_rewrites_its_month_only(spark):
+    feed = MarketData(spark, data_dir("sf0.001")).quotes
+    store = QuoteStore(Workspace(spark))
+    store.merge(feed)
+    before = store.manifest()
+    late = feed.orderBy("ticker", "date").limit(1).withColumn("ingested_at", F.lit(dt.datetime(2030, 1, 1)))
+    month = late.select(month_number()).first()[0]
+    assert store.merge(late) == 1
+    after = store.manifest()
+    assert after.keys() == before.keys() and {m for m in after if after[m] != before[m]} == {str(month)}
+
+
+def test_a_failed_key_check_leaves_the_earlier_database(spark, monkeypatch):
+    folder, ws = data_dir("odd"), Workspace(spark)
+    database.rebuild_database(spark, folder, ws)
+    companies_before = ws.read("company_list").count()
+    split = database.company_master_split
+    monkeypatch.setattr(database, "company_master_split", lambda *a: [x.unionByName(x) for x in split(*a)])
+    with pytest.raises(database.KeyViolation):
+        database.rebuild_database(spark, folder, ws)
+    assert ws.read("company_list").count() == companies_before > 0
+
+
+def test_market_caps_end_with_their_suffix(spark):
+    df = spark.createDataFrame([("$1.5\nB",), ("$1.5B",), ("$1.5B\n",)], "t string")
+    assert [r[0] for r in df.select(parse_market_cap("t")).collect()] == [None, 1.5e9, None]
+
+
+def test_wide_prices_of_chosen_symbols(spark):
+    wide = returns.pivot_prices_wide(spark, data_dir("sf0.001"), ["HRBTR", "KST100"])
+    assert wide.columns == ["date", "HRBTR", "KST100"] and wide.where("HRBTR is not null").count() > 1000
