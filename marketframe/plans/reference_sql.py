@@ -545,3 +545,95 @@ deepest AS (SELECT *, min(drawdown) OVER (PARTITION BY symbol, run) AS depth FRO
 SELECT symbol, min(date) AS start_date, min(date) FILTER (WHERE drawdown < depth + 1e-9) AS trough_date,
        arg_max_null(following, date) AS recovery_date, min(depth) AS depth, count(*) AS n_months
 FROM deepest GROUP BY symbol, run"""
+
+# ---------------------------------------------------------------- market and risk
+MONTHLY_BARS_SQL = f"""WITH {CURRENT},
+p AS (SELECT ticker, date, CAST(date_trunc('month', date) AS DATE) AS month,
+             {", ".join(f"CASE WHEN isnan(adj_{c}) THEN NULL ELSE adj_{c} END AS {c}" for c in ("open", "high", "low", "close", "volume"))}
+      FROM current)
+SELECT ticker, month, first(open ORDER BY date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high,
+       min(low) AS low, last(close ORDER BY date) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume,
+       count(*) AS n_days
+FROM p GROUP BY ticker, month"""
+
+DELIVERY_REPORT_SQL = f"""WITH history AS ({QUOTE_VERSION_HISTORY_SQL}),
+v AS (SELECT *, ingested_at = min(ingested_at) OVER (PARTITION BY ticker, date) AS is_first,
+             CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) > date AS is_late FROM history)
+SELECT q.*, coalesce(n_new, 0) AS n_new, coalesce(n_late, 0) AS n_late, coalesce(n_restated, 0) AS n_restated,
+       coalesce(n_current, 0) AS n_current
+FROM (SELECT batch_id, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date
+      FROM eod_quotes GROUP BY batch_id) q
+LEFT JOIN (SELECT batch_id, count(*) FILTER (WHERE is_first) AS n_new,
+                  count(*) FILTER (WHERE is_first AND is_late) AS n_late,
+                  count(*) FILTER (WHERE NOT is_first) AS n_restated,
+                  count(*) FILTER (WHERE valid_to IS NULL) AS n_current
+           FROM v GROUP BY batch_id) USING (batch_id)"""
+
+MARKET_BREADTH_SQL = f"""WITH {CURRENT},
+p AS (SELECT ticker, date, adj_close AS c FROM current WHERE adj_close > 0 AND NOT isnan(adj_close)),
+w AS (SELECT date, c, lag(c) OVER t AS before, min(date) OVER (PARTITION BY ticker) AS first_date,
+             max(c) OVER y AS high, min(c) OVER y AS low
+      FROM p WINDOW t AS (PARTITION BY ticker ORDER BY date),
+                    y AS (PARTITION BY ticker ORDER BY date
+                          RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT date, count(*) AS n_tickers, count(*) FILTER (WHERE c > before) AS n_up,
+       count(*) FILTER (WHERE c < before) AS n_down, count(*) FILTER (WHERE c = before) AS n_unchanged,
+       count(*) FILTER (WHERE c > high AND first_date <= date - 364) AS n_high,
+       count(*) FILTER (WHERE c < low AND first_date <= date - 364) AS n_low
+FROM w GROUP BY date"""
+
+DOWNSIDE_RISK_SQL = f"""WITH {RETURNS}, {_moments()},
+ranked AS (SELECT r.symbol, r.ret, n, mu, row_number() OVER (PARTITION BY r.symbol ORDER BY ret) AS k
+           FROM monthly_returns r JOIN mom USING (symbol) WHERE ret IS NOT NULL),
+d AS (SELECT symbol, sqrt(coalesce(sum((ret - mu) * (ret - mu)) FILTER (WHERE ret < mu), 0) / any_value(n)) AS semi_dev,
+             sqrt(coalesce(sum(ret * ret) FILTER (WHERE ret < 0), 0) / any_value(n)) AS down,
+             quantile_cont(ret, 0.05) AS var_95, avg(ret) FILTER (WHERE k <= 1 + (n - 1) // 20) AS es_95,
+             stddev_pop(ret) AS sd
+      FROM ranked GROUP BY symbol),
+m AS (SELECT symbol, mu + sd * (z + (z * z - 1) * g1 / 6 + (z * z * z - 3 * z) * g2 / 24
+                                - (2 * z * z * z - 5 * z) * g1 * g1 / 36) AS v
+      FROM d JOIN shape USING (symbol), (SELECT CAST(-1.644854 AS DOUBLE) AS z))
+SELECT s.symbol, semi_dev AS semi_deviation, down AS downside_deviation, CASE WHEN down <> 0 THEN mu / down END AS sortino,
+       var_95, es_95, CASE WHEN m.v BETWEEN -1 AND 0 THEN m.v END AS modified_var_95
+FROM shape s LEFT JOIN d USING (symbol) LEFT JOIN m USING (symbol)"""
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""WITH {DAILY_RETURNS},
+r AS (SELECT ticker, ret, row_number() OVER (PARTITION BY ticker ORDER BY date) AS k FROM daily WHERE ret IS NOT NULL),
+v AS (SELECT *, power(0.94, k) * sum(ret * ret * CASE WHEN k = 1 THEN 1 ELSE 0.06 END
+                                     / power(0.94, CASE WHEN k = 1 THEN 1 ELSE k END))
+                OVER (PARTITION BY ticker ORDER BY k) AS variance FROM r),
+f AS (SELECT *, 2.326 * sqrt(lag(variance) OVER (PARTITION BY ticker ORDER BY k)) AS forecast,
+             count(*) OVER (PARTITION BY ticker) AS n FROM v)
+SELECT ticker, count(*) FILTER (WHERE k > 30) AS n_tested, count(*) FILTER (WHERE k > 30 AND ret < -forecast) AS n_exceeded,
+       max(2.326 * sqrt(variance)) FILTER (WHERE k = n AND n >= 30) AS value_at_risk
+FROM (SELECT DISTINCT ticker FROM daily) LEFT JOIN f USING (ticker) GROUP BY ticker"""
+
+MOMENTUM_PORTFOLIOS_SQL = f"""WITH {RETURNS},
+stocks AS (SELECT * FROM monthly_returns WHERE symbol NOT IN (SELECT symbol FROM eod_indices)),
+s AS (SELECT symbol, date, ret, round(CASE WHEN count(ret) OVER w = 11 THEN product(1 + ret) OVER w - 1 END, 9) AS score
+      FROM stocks WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 12 PRECEDING AND 2 PRECEDING)),
+p AS (SELECT *, CAST(10 * (rank() OVER (PARTITION BY date ORDER BY score) - 1) // count(*) OVER (PARTITION BY date) + 1
+                     AS INTEGER) AS portfolio FROM s WHERE score IS NOT NULL),
+e AS (SELECT date, portfolio, count(*) AS n_symbols, avg(ret) AS ret FROM p GROUP BY date, portfolio)
+SELECT *, product(1 + coalesce(ret, 0)) OVER (PARTITION BY portfolio ORDER BY date) - 1 AS cum_return FROM e"""
+
+
+def _as_known(name: str, cutoff: str) -> str:
+    """Prices on month-ends from the versions that had arrived by the end of the day ``cutoff``."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("ingested_at", "batch_id", *_VALUES))
+    return f"""{name} AS (
+  SELECT ticker, date, period, CASE WHEN isnan(adj_close) THEN NULL ELSE CAST(adj_close AS DOUBLE) END AS price
+  FROM (SELECT q.*, period, row_number() OVER (PARTITION BY ticker, q.date ORDER BY {order}) AS rn
+        FROM eod_quotes q JOIN ends USING (date)
+        WHERE {cutoff} IS NULL OR CAST(ingested_at AS TIMESTAMP) < {cutoff} + INTERVAL 1 DAY) WHERE rn = 1)"""
+
+
+POINT_IN_TIME_RETURNS_SQL = f"""WITH {RETURNS},
+ends AS (SELECT date, period, lead(date) OVER (ORDER BY date) AS next_date FROM month_ends),
+{_as_known('final', 'CAST(NULL AS DATE)')}, {_as_known('known', 'q.date')}, {_as_known('later', 'next_date')},
+r AS (SELECT f.ticker, f.date, k.price / nullif(l.price, 0) - 1 AS known_ret, f.price / nullif(b.price, 0) - 1 AS final_ret
+      FROM final f LEFT JOIN known k USING (ticker, date)
+      LEFT JOIN later l ON l.ticker = f.ticker AND l.period = f.period - 1
+      LEFT JOIN final b ON b.ticker = f.ticker AND b.period = f.period - 1
+      WHERE f.period > 0)
+SELECT *, (known_ret IS NULL) <> (final_ret IS NULL) OR coalesce(abs(known_ret - final_ret) > 1e-6, false) AS revised FROM r"""

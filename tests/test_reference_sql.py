@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.plans import companies, quotes, report, returns
+from marketframe.plans import companies, market, quotes, report, returns, risk
 from marketframe.plans import reference_sql as ref
 from marketframe.streaming import quotes as streaming
 
@@ -88,6 +88,13 @@ CASES = {
     "rolling_beta": (report.rolling_beta, ref.ROLLING_BETA_SQL),
     "sector_returns": (report.sector_returns, ref.SECTOR_RETURNS_SQL),
     "drawdown_episodes": (report.drawdown_episodes, ref.DRAWDOWN_EPISODES_SQL),
+    "monthly_bars": (market.monthly_bars, ref.MONTHLY_BARS_SQL),
+    "delivery_report": (market.delivery_report, ref.DELIVERY_REPORT_SQL),
+    "market_breadth": (market.market_breadth, ref.MARKET_BREADTH_SQL),
+    "downside_risk": (risk.downside_risk, ref.DOWNSIDE_RISK_SQL),
+    "value_at_risk_backtest": (risk.value_at_risk_backtest, ref.VALUE_AT_RISK_BACKTEST_SQL),
+    "momentum_portfolios": (risk.momentum_portfolios, ref.MOMENTUM_PORTFOLIOS_SQL),
+    "point_in_time_returns": (risk.point_in_time_returns, ref.POINT_IN_TIME_RETURNS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
