@@ -185,6 +185,9 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",),
     """
     work = workspace or Workspace(documents.sparkSession)
     kept = [documents.schema[c] for c in keep]
+    # The text travels once, also where it is kept.
+    text = "text" if "text" in keep else "_text"
+    read = documents.select(*keep) if text in keep else documents.select(*keep, F.col("text").alias(text))
     seen = T.StructType([T.StructField("pattern", T.StringType()), T.StructField("string", T.StringType()),
                          *[T.StructField(c, T.IntegerType()) for c in ("kind", "start", "end")]])
     schema = T.StructType([*kept, T.StructField("base_spans", T.ArrayType(SPAN)),
@@ -192,8 +195,8 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",),
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts_of(batch, "_text"):
-                texts = [t or "" for t in part.column("_text").to_pylist()]
+            for part in parts_of(batch, text):
+                texts = [t or "" for t in part.column(text).to_pylist()]
                 spans = [fixed_forms(t) for t in texts]
                 seen = [list(occurrences(t, s)) for t, s in zip(texts, spans)]
                 names = [f.name for f in _SEEN]
@@ -204,7 +207,7 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",),
                      pa.array([[dict(zip(names, s)) for s in x] for x in seen], pa.list_(_SEEN))],
                     names=schema.names)
 
-    found = work.write(documents.select(*keep, F.col("text").alias("_text")).mapInArrow(find, schema)
+    found = work.write(read.mapInArrow(find, schema)
                        .withColumn("_row", F.monotonically_increasing_id()), "found")
     seen_rows = found.select("_row", F.inline("_seen"))
     patterns = work.write(learn_patterns(seen_rows.select("pattern", "string", "kind"), work), "sure")
