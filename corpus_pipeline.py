@@ -5,10 +5,17 @@ document of each group of near-duplicates stays, personal data is masked,
 sources are mixed to their target weights, and what is left is encoded.  Each
 stage's result is written to the shared folder and read again by the next, so
 a lost executor costs the running stage at most.
+
+Texts can be long, so the stages let Spark send no more than ``BATCH_ROWS`` of them
+to a Python worker at a time.  This setting of the session stays after a stage,
+because Spark reads it when the result is computed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +25,34 @@ from marketframe.llm.queries import table, tokenizer_file
 from marketframe.sources.workspace import Workspace
 
 
+BATCH_ROWS = 1000
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with Python workers that hold few texts at a time."""
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, data_dir)
+
+    return bounded
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.train_toxicity(docs, table(spark, data_dir, "labels"))
     return on_plain_names(docs, ("text",), lambda rows: toxicity.score_toxicity(rows, model).filter("toxicity < 0.5"))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is alike in runs of five words."""
     return near_dedup.keep_one_of_each(docs)
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind and correct n_chars."""
     return personal_data.mask_personal_data(docs).withColumn(
@@ -44,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return on_plain_names(docs, ("doc_id", "source", "text"), mix)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the mixed corpus; the result has one row of ids for each document."""
     return bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"))
