@@ -2,9 +2,9 @@
 
 A window is a run of ``length`` words.  Which documents share a window is found
 by full-text search: each shard indexes its part of the corpus as a compressed
-FM-index over word codes, the same texts are streamed through it by backward
-search, and the search reports the stretches whose match is as long as a window
-and begins in an earlier document.
+FM-index over word codes and streams the texts through it.  Backward search gives
+their matching statistics: how many words up to a place an earlier document has in
+a row.  Stretches where this reaches the length of a window are reported.
 
 Searching every text in every shard would grow with the square of the corpus.
 So windows are dealt to shards by content, and equal windows always meet: the
@@ -12,7 +12,7 @@ smallest hash of a few neighbouring words in a window is its anchor, and
 windows go where their anchor does.  Only anchors that occur in two documents
 matter, which leaves out most of the text before anything is indexed.  An anchor that
 very many texts share is split further, by the windows themselves.  Within a
-block of documents, equal stretches are sent once.
+block of documents, equal stretches are sent once; the later ones repeat the first.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ from .words import Words, mixed, ngrams, whole, words_of
 ANCHOR = 5
 #: Windows with an anchor that counts more than this are dealt one by one.
 COMMON = 100
-#: Blocks of documents and shards, for each shuffle partition.
-SPREAD = 2
+#: Blocks of documents and shards: so many for each shuffle partition, and more where a block
+#: would hold more bytes of text than this.
+SPREAD, BLOCK_BYTES = 2, 16 << 20
+#: Words that one backward search looks at; longer stretches are searched in overlapping parts.
+REACH = 64
 NO_ID = (1 << 63) - 1
 
 
@@ -79,65 +82,107 @@ class WaveletTree:
         """How often each ``value`` occurs before place ``at``."""
         for shift, packed, ones, zeros in self.levels:
             before = self._ones(packed, ones, at)
-            at = np.where((value >> shift) & 1 == 1, zeros + before, at - before)
+            at = np.where(value & (1 << shift), zeros + before, at - before)
         return at - self.starts[value]
 
+    def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Smallest number in each run of places from ``low`` to before ``high``."""
+        out, ends = np.zeros(len(low), dtype=np.int64), np.stack([low, high])
+        for shift, packed, ones, zeros in self.levels:
+            before = self._ones(packed, ones, ends)
+            without = ends - before
+            none = without[0] == without[1]
+            out += none.astype(np.int64) << shift
+            ends = np.where(none, zeros + before, without)
+        return out
+
 
 class FmIndex:
-    """Backward search over stretches of word codes; each stretch belongs to a document.
+    """Backward search in a text of word codes, each of which belongs to a document.
 
-    Suffixes are sorted by their first ``length`` words only, which is as far as
-    searches go.  ``earliest`` answers which document holds a match first.
+    Two wavelet trees hold the index: one over the words before the sorted
+    suffixes, one over the suffixes' documents.  Suffixes are sorted by their
+    first ``reach`` words, which is as far as a search goes.
     """
 
-    def __init__(self, text: np.ndarray, document: np.ndarray, length: int):
+    def __init__(self, text: np.ndarray, document: np.ndarray, reach: int):
         codes, numbers = np.unique(text, return_inverse=True)
         rank, have, n = numbers.astype(np.int64), 1, len(text)
         order = np.argsort(rank)
-        while have < length:
+        while have < reach:
             # From ranks by ``have`` words to ranks by up to twice as many.
-            step = min(have, length - have)
+            step = min(have, reach - have)
             after = np.zeros(n, dtype=np.int64)
             after[:n - step] = rank[step:] + 1
             both = rank * (n + 1) + after
             order = np.argsort(both)
             rank[order] = np.cumsum(np.diff(both[order], prepend=both[order[0]]) != 0)
             have += step
-        self.tree = WaveletTree(numbers[order - 1], len(codes))
+        self.numbers = numbers.astype(np.int32)
         self.before = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(codes)))])
-        self.numbers = numbers
-        # Smallest document in each run of 2 ** k neighbouring suffixes.
-        self.smallest = [document[order]]
-        while 2 << (len(self.smallest) - 1) <= n:
-            last, half = self.smallest[-1], 1 << (len(self.smallest) - 1)
-            self.smallest.append(np.minimum(last[:-half], last[half:]))
-
-    def search(self, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Match the ``length`` words up to each place in ``ends`` of the indexed text itself.
-
-        Returns, for the places whose whole pattern occurs more than once, the
-        place and its interval of suffixes.
+        self.words = WaveletTree(numbers[order - 1], len(codes))
+        names, owner = np.unique(document, return_inverse=True)
+        self.owner = owner.astype(np.int32)
+        self.documents = WaveletTree(owner[order], len(names))
+        self.earliest = np.minimum.reduceat(owner[order], self.before[:-1])
+
+    def matching(self, ends: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many words up to each place in ``ends`` a document before its own has in a row.
+
+        The search looks at ``most`` words, at least 1 and at most as many as suffixes are sorted by.
         """
-        low, high = self.before[self.numbers[ends]], self.before[self.numbers[ends] + 1]
-        for back in range(1, length):
-            # A pattern with one match left matches itself alone.
-            open_ = high - low > 1
-            ends, low, high = ends[open_], low[open_], high[open_]
-            value = self.numbers[ends - back]
-            start = self.before[value]
-            low, high = start + self.tree.rank(value, low), start + self.tree.rank(value, high)
-        open_ = high - low > 1
-        return ends[open_], low[open_], high[open_]
-
-    def earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Smallest document in each interval of suffixes."""
-        out = np.empty(len(low), dtype=np.int64)
-        level = np.frexp((high - low).astype(np.float64))[1] - 1
-        for k in np.unique(level):
-            of = level == k
-            out[of] = np.minimum(self.smallest[k][low[of]], self.smallest[k][high[of] - (1 << k)])
+        out = np.zeros(len(ends), dtype=np.int64)
+        value, own = self.numbers[ends], self.owner[ends]
+        at = np.flatnonzero(self.earliest[value] < own)
+        found = np.stack([self.before[value[at]], self.before[value[at] + 1]])
+        back = 1
+        while len(at):
+            out[at] = back
+            more = most[at] > back
+            if not more.all():
+                at, found = at[more], found[:, more]
+            value = self.numbers[ends[at] - back]
+            size = found[1] - found[0]
+            found = self.before[value] + self.words.rank(value, found)
+            # While no match is lost, the documents that have one stay the same.
+            fewer = np.flatnonzero(found[1] - found[0] < size)
+            if len(fewer):
+                alone = found[1, fewer] - found[0, fewer] < 2
+                lost, rest = fewer[alone], fewer[~alone]
+                lost = np.append(lost, rest[self.documents.least(*found[:, rest]) >= own[at[rest]]])
+                keep = np.ones(len(at), dtype=bool)
+                keep[lost] = False
+                at, found = at[keep], found[:, keep]
+            back += 1
         return out
 
+    def repeated(self, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Stretches of places up to which a document before their own has ``length`` words in a row.
+
+        Looked for between each ``first`` and ``last`` place, both included, as the result's are.  A
+        search that reaches far back settles all places on its way, and one that
+        ends early settles all places whose words include what it didn't find.
+        """
+        found = [(first[:0], first[:0])]
+        from_last = np.ones(len(first), dtype=bool)
+        while len(first):
+            ends = np.where(from_last, last, first)
+            words = self.matching(ends, np.where(from_last, last - first, 0) + length)
+            hit = words >= length
+            far, near = from_last & hit, ~from_last & hit
+            found += [(ends[hit] - words[hit] + length, ends[hit])]
+            last = np.where(far, last - words + length - 1, np.where(from_last, last - 1, last))
+            first = np.where(from_last, first, np.where(hit, first + 1, first - words + length))
+            # A stretch that begins with a hit but doesn't end in one is halved.
+            middle = (first + last) // 2
+            first, last, from_last = (
+                np.concatenate([first, middle[near] + 1]),
+                np.concatenate([np.where(near, middle, last), last[near]]),
+                np.concatenate([near, near[near]]))
+            left = first <= last
+            first, last, from_last = first[left], last[left], from_last[left]
+        return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
 
 def anchors_of(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and anchor of every window that lies in one text."""
@@ -257,34 +302,36 @@ def _send_stretches(length: int, shards: int) -> Callable[[pa.Table, pa.Table],
 
 
 def _search_shard(length: int) -> Callable[[pa.Table], pa.Table]:
+    reach = max(REACH, 2 * length)
+    part = reach - length + 1
+
     def search(table: pa.Table) -> pa.Table:
         column = {c: _numbers(table.column(c), np.int64) for c in ("sizes", "keys", "places", "known")}
         sizes, keys, places = (np.concatenate(column[c]) for c in ("sizes", "keys", "places"))
         block = np.repeat(np.arange(table.num_rows), [len(x) for x in column["sizes"]])
-        matched = np.zeros((2, 0), dtype=np.int64)
+        stretch = at = size = sizes[:0]
         if len(sizes) > 1:
-            codes = np.concatenate(_numbers(table.column("codes"), np.uint64))
-            stretch = np.repeat(np.arange(len(sizes)), sizes)
             # One word that no text has stands after each stretch.
-            text = np.zeros(len(codes) + len(sizes), dtype=np.uint64)
-            at = np.arange(len(codes)) + stretch
-            text[at] = codes
-            owner = np.full(len(text), NO_ID)
-            owner[at] = keys[stretch]
-            offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            index = FmIndex(text, owner, length)
-            ends, low, high = index.search(at[offset >= length - 1], length)
-            ends = ends[index.earliest(low, high) < owner[ends]]
-            own = np.searchsorted(at, ends)
-            matched = np.stack([stretch[own], places[stretch[own]] + offset[own] - length + 1])
-        out = []
-        for k, known in enumerate(column["known"]):
-            later = known.reshape(2, -1)
-            windows = matched[1][block[matched[0]] == k] if matched.size else matched[1]
-            out.append((np.concatenate([windows, later[0]]),
-                        np.concatenate([np.full(len(windows), length), later[1]])))
-        return pa.table({"_block": table.column("_block"), "places": _bytes([p for p, _ in out]),
-                         "sizes": _bytes([s for _, s in out])})
+            begin = np.cumsum(sizes + 1) - sizes - 1
+            text = np.zeros(sizes.sum() + len(sizes), dtype=np.uint64)
+            inside = np.ones(len(text), dtype=bool)
+            inside[begin + sizes] = False
+            text[inside] = np.concatenate(_numbers(table.column("codes"), np.uint64))
+            index = FmIndex(text, np.repeat(keys, sizes + 1), reach)
+            parts = -(-(sizes - length + 1) // part)
+            number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            first = np.repeat(begin + length - 1, parts) + part * number
+            last = np.minimum(first + part, np.repeat(begin + sizes, parts)) - 1
+            first, last = index.repeated(first, last, length)
+            stretch = np.searchsorted(begin, last, side="right") - 1
+            at, size = places[stretch] + first - begin[stretch] - length + 1, last - first + length
+        order = np.argsort(block[stretch], kind="stable")
+        edges = np.searchsorted(block[stretch][order], np.arange(1, table.num_rows))
+        later = [known.reshape(2, -1) for known in column["known"]]
+        return pa.table({
+            "_block": table.column("_block"),
+            "places": _bytes([np.concatenate([x, y[0]]) for x, y in zip(np.split(at[order], edges), later)]),
+            "sizes": _bytes([np.concatenate([x, y[1]]) for x, y in zip(np.split(size[order], edges), later)])})
     return search
 
 
@@ -322,8 +369,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13, full: bool
     rows with equal doc_id don't count as earlier than each other.  Shorter texts
     lose nothing; an empty table gives an empty one.
     """
-    shards = SPREAD * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(SPREAD * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 -(-size // BLOCK_BYTES))
     rows = documents.select(
         F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).cast("int").alias("_block"), "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_key"), text.alias("text"))

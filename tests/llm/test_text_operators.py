@@ -162,6 +162,34 @@ def test_repeated_passages(spark, rows, common, monkeypatch):
     assert substring_dedup.remove_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_matching_statistics():
+    """The index tells for every place how many words an earlier document has in a row."""
+    random, length, reach = np.random.default_rng(1), 3, 12
+    for _ in range(60):
+        texts = [random.integers(1, 5, size=random.integers(3, 40)).tolist() for _ in range(5)]
+        texts[3] += texts[1][2:] + [1]
+        keys = random.integers(0, 4, size=5)
+        begin = np.cumsum([0] + [len(t) + 1 for t in texts])
+        index = substring_dedup.FmIndex(
+            np.concatenate([t + [0] for t in texts]).astype(np.uint64), np.repeat(keys, np.diff(begin)), reach)
+        ends, most, expected = [], [], []
+        for own, start, text in zip(keys, begin, texts):
+            earlier = {tuple(t[a:a + m]) for key, t in zip(keys, texts) if key < own
+                       for a in range(len(t)) for m in range(1, reach + 1)}
+            for k in range(len(text)):
+                runs = [text[k - m + 1:k + 1] for m in range(1, min(k + 1, reach) + 1)]
+                ends.append(start + k)
+                most.append(len(runs))
+                expected.append(sum(tuple(run) in earlier for run in runs))
+        ends, most, expected = map(np.array, (ends, most, expected))
+        assert (index.matching(ends, most) == expected).all()
+        parts = [(start + a, start + min(a + reach - length, len(text) - 1))
+                 for start, text in zip(begin, texts) for a in range(length - 1, len(text), reach - length + 1)]
+        found = index.repeated(*np.array(parts).T, length)
+        places = [x for a, b in zip(*found) for x in range(a, b + 1)]
+        assert sorted(places) == ends[expected >= length].tolist()
+
+
 def test_sketches(spark):
     a, b = (" ".join(f"{p}{k}" for k in range(400)) for p in "ab")
     df = spark.createDataFrame([(a, a + " " + b, None)], "a string, ab string, none string")
