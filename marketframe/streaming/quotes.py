@@ -36,27 +36,42 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def listing_range_stream(quotes: DataFrame) -> DataFrame:
-    """Running first date, last date and number of distinct dates per ticker.
+def listing_days(quotes: DataFrame) -> DataFrame:
+    """The dates on which each ticker has quotes, as bitmaps with one bit for each day.
 
-    Repeated and corrected rows are dropped by a streaming deduplication on
-    ``(ticker, date)`` (its state holds one entry per key seen), so they never
-    raise ``n_dates``; the aggregate per ticker is then a plain count.
+    One row per ticker covers about 90 years; dates outside 1970 to 2059 go to further rows.
     """
-    keys = quotes.select("ticker", "date").dropDuplicates(["ticker", "date"])
-    return keys.groupBy("ticker").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_dates"))
+    day = F.unix_date("date") + 1
+    return quotes.groupBy("ticker", F.bitmap_bucket_number(day).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
 def run_listing_range(spark: SparkSession, source: str, workspace: Workspace,
-                      available_now: bool = True, name: str = "listing_range_stream"):
-    """Start the listing-range stream; each micro-batch replaces the result table."""
-    def replace(batch: DataFrame, _epoch: int) -> None:
-        workspace.write(batch, name)
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      name: str = "listing_range_stream"):
+    """Start the stream that keeps each ticker's first date, last date and number of dates.
+
+    Each micro-batch is merged into the table ``<name>_days`` of bitmaps, from which the
+    result table ``name`` is made anew.  A day that is already marked stays so, so
+    repeated and corrected rows, and a micro-batch replayed after a failure, change nothing.
+    What is kept grows with the number of tickers, not with their quotes.
+    """
+    kept = f"{name}_days"
 
-    writer = (listing_range_stream(quote_stream(spark, source)).writeStream
-              .outputMode("complete").foreachBatch(replace)
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        days = listing_days(batch)
+        if workspace.exists(kept):
+            days = (workspace.read(kept).unionByName(days).groupBy("ticker", "bucket")
+                    .agg(F.bitmap_or_agg("days").alias("days"), F.min("first_date").alias("first_date"),
+                         F.max("last_date").alias("last_date")))
+        workspace.write(
+            workspace.write(days, kept).groupBy("ticker")
+            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 F.sum(F.bitmap_count("days")).alias("n_dates")), name)
+
+    writer = (quote_stream(spark, source, max_files_per_trigger).select("ticker", "date").writeStream
+              .foreachBatch(merge)
               .option("checkpointLocation", workspace.path(f"_checkpoints/{name}")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -154,15 +154,29 @@ def test_daily_refresh_resumes(spark):
     assert_same_rows([tuple(r) for r in again], [tuple(r) for r in fresh])
 
 
-def test_stream_listing_range_restarts_without_double_counting(spark):
-    path = data_dir("odd")
-    ws = Workspace(spark)
-    source = f"{path}/eod_quotes.parquet"
+def test_stream_listing_range_resumes_with_new_and_repeated_rows(spark, tmp_path):
+    path, landing, ws = data_dir("odd"), tmp_path / "landing", Workspace(spark)
+    feed = spark.read.parquet(f"{path}/eod_quotes.parquet")
+    early = feed.filter("month(date) = 1").withColumn("date", F.lit("1969-12-31").cast("date"))
+    landing.mkdir()
+
+    def deliver(rows, name):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        for k, file in enumerate((tmp_path / name).glob("*.parquet")):
+            (landing / f"{name}-{k}.parquet").write_bytes(file.read_bytes())
+
+    # Later dates come first; the second delivery repeats some of them and adds a date in another bitmap.
+    deliver(feed.filter("year(date) >= 2013"), "first")
+    streaming.run_listing_range(spark, str(landing), ws).awaitTermination()
+    first = {r.ticker: r.n_dates for r in ws.read("listing_range_stream").collect()}
+    deliver(feed.filter("date is null or year(date) < 2015"), "second")
+    deliver(early, "third")
     for _ in range(2):
-        streaming.run_listing_range(spark, source, ws).awaitTermination()
+        streaming.run_listing_range(spark, str(landing), ws, max_files_per_trigger=1).awaitTermination()
     got = [tuple(r) for r in ws.read("listing_range_stream").collect()]
-    expected = [tuple(r) for r in quotes.listing_range(spark, path).collect()]
-    assert_same_rows(got, expected)
+    expected = quotes.listing_range_of(feed.unionByName(early)).collect()
+    assert_same_rows(got, [tuple(r) for r in expected])
+    assert any(n > first.get(ticker, 0) > 0 for ticker, _, _, n in got)
 
 
 def test_export_round_trip(spark):
