@@ -62,7 +62,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate personal data in every document."""
     found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    # The function takes the span alone: Spark would hand the place in the array to a second parameter.
+    counts = [F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.span_list("base_spans").cast("binary"), 256).alias("base_sha256"),
