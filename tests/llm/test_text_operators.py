@@ -143,6 +143,8 @@ def test_numbers_in_groups_behind_a_learned_context(spark):
 @pytest.mark.parametrize("common", [1, 100])
 def test_repeated_passages(spark, rows, common, monkeypatch):
     monkeypatch.setattr(substring_dedup, "COMMON", common)
+    # With few common anchors allowed, also more blocks than shuffle partitions ask for.
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 10_000 * common)
     late = substring_dedup.NO_ID
     first: dict = {}
     for doc_id, text in ROWS:
