@@ -6,9 +6,11 @@ sources are mixed to their target weights, and what is left is encoded.  Each
 stage's result is written to the shared folder and read again by the next, so
 a lost executor costs the running stage at most.
 
-Texts can be long, so the stages let Spark send no more than ``BATCH_ROWS`` of them
-to a Python worker at a time.  This setting of the session stays after a stage,
-because Spark reads it when the result is computed.
+Texts can be long, and the mixed corpus lies in order of size, so its long texts
+come together.  The stages therefore let Spark read no more than ``READ_ROWS``
+texts at a time, and send no more than ``BATCH_ROWS`` of them, or about
+``BATCH_BYTES``, to a Python worker.  These settings of the session stay after a
+stage, because Spark reads them when the result is computed.
 """
 
 from __future__ import annotations
@@ -25,15 +27,19 @@ from marketframe.llm.queries import table, tokenizer_file
 from marketframe.sources.workspace import Workspace
 
 
+READ_ROWS = 128
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """``stage`` with Python workers that hold few texts at a time."""
+    """``stage`` with readers and Python workers that hold few texts at a time."""
     @wraps(stage)
     def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", READ_ROWS)
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         return stage(spark, docs, data_dir)
 
     return bounded
@@ -59,6 +65,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target weights."""
     def mix(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,6 +61,23 @@ def test_run_gives_the_last_stage_and_takes_an_empty_table(spark, folder, tmp_pa
     assert out.count() == 0 and "ids" in out.columns
 
 
+def test_long_texts_are_read_and_sent_in_small_batches(spark, folder, tmp_path):
+    spark.range(300).selectExpr("id as doc_id", "repeat('long ', 20000) as text").coalesce(1).write.parquet(f"{tmp_path}/long")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in ("mixing", "encoding"):
+        for key in ("parquet.columnarReaderBatchSize", "execution.arrow.maxBytesPerBatch"):
+            spark.conf.unset(f"spark.sql.{key}")
+        dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 128
+        sent = [r.size for r in spark.read.parquet(f"{tmp_path}/long").mapInArrow(sizes, "size long").collect()]
+        assert sum(sent) >= 30_000_000 and max(sent) < 5_000_000
+
+
 CLASHING = ("_row", "size", "spans", "base_spans", "_more", "_id", "_hash", "_rows", "toxicity", "column_0", "copies",
             "target", "_text", "_place")
 
