@@ -41,6 +41,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _falling(x: np.ndarray) -> None:
+    """Replace ``x`` by 1 / (1 + e^x); numpy's exponential takes a third of the time of its tanh."""
+    np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
+
+
 def window_starts(words: Words, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and length of every window; a text without words has one of length 0."""
     counts = words.counts()
@@ -109,41 +116,47 @@ class ToxicityModel:
             out[at:at + BATCH] = forward(self.p, ahead[places], back[places], n)[0]
         return out
 
+    @np.errstate(over="ignore")
     def full_windows(self, x: np.ndarray) -> np.ndarray:
         """Logit of the ``WINDOW`` inputs from each place of ``x`` on, for all places that have so many.
 
         Gives what ``forward`` gives for full windows.  Neighbouring windows lie side by
-        side, so each step reads a slice of the inputs' gates.
+        side, so each step reads a slice of the inputs' gates.  Gates are scaled so that
+        ``_falling`` turns them into sigmoids and, doubled and less 1, hyperbolic tangents.
+        What attention sees of a state comes with the next step's gates, from one product.
         """
         count = max(len(x) - WINDOW + 1, 0)
-        half = np.repeat(np.array([0.5, 1], dtype=np.float32), [2 * SIZE, SIZE])[:, None]
+        scale = np.repeat(np.array([-1, -2], dtype=np.float32), [2 * SIZE, SIZE])[:, None]
         out = np.empty(count, dtype=np.float32)
         ways = []
         for d, places, part in (("f", range(WINDOW), slice(SIZE)), ("b", range(WINDOW - 1, -1, -1), slice(SIZE, None))):
-            gates = half * (self.p["w" + d].T @ x.T + self.p["b" + d][:, None])
+            gates = scale * (self.p["w" + d].T @ x.T + self.p["b" + d][:, None])
             look = np.stack([self.p["heed"][part], self.p["out"][part]])
-            ways.append((gates, np.ascontiguousarray(half * self.p["u" + d].T), look, places))
+            ways.append((gates, np.concatenate([scale * self.p["u" + d].T, look]), look, places))
         for at in range(0, count, SIDE_BY_SIDE):
             size = min(SIDE_BY_SIDE, count - at)
             seen = np.zeros((WINDOW, 2, size), dtype=np.float32)
-            own, gate = np.empty((3 * SIZE, size), np.float32), np.empty((2 * SIZE, size), np.float32)
+            own, gate = np.empty((3 * SIZE + 2, size), np.float32), np.empty((2 * SIZE, size), np.float32)
             new = np.empty((SIZE, size), np.float32)
             for gates, u, look, places in ways:
-                state = np.zeros((SIZE, size), dtype=np.float32)
+                state, before = np.zeros((SIZE, size), dtype=np.float32), None
                 for t in places:
                     now = gates[:, at + t:at + t + size]
                     np.matmul(u, state, out=own)
+                    if before is not None:
+                        seen[before] += own[3 * SIZE:]
                     np.add(now[:2 * SIZE], own[:2 * SIZE], out=gate)
-                    np.tanh(gate, out=gate)
-                    gate *= 0.5
-                    gate += 0.5
-                    np.multiply(gate[SIZE:], own[2 * SIZE:], out=new)
+                    _falling(gate)
+                    np.multiply(gate[SIZE:], own[2 * SIZE:3 * SIZE], out=new)
                     new += now[2 * SIZE:]
-                    np.tanh(new, out=new)
+                    _falling(new)
+                    new *= 2
+                    new -= 1
                     state -= new
                     state *= gate[:SIZE]
                     state += new
-                    seen[t] += look @ state
+                    before = t
+                seen[before] += look @ state
             heed = np.exp(seen[:, 0] - seen[:, 0].max(axis=0))
             out[at:at + size] = (heed * seen[:, 1]).sum(axis=0) / heed.sum(axis=0) + self.p["bias"][0]
         return out

@@ -101,6 +101,19 @@ def test_toxicity_is_that_of_the_worst_window():
     assert model.scores(pa.array(texts[:1])).shape == (1,) and len(model.scores(pa.array([], pa.string()))) == 0
 
 
+def test_full_windows_need_no_tanh(monkeypatch):
+    """numpy's tanh costs three exponentials; without it the logits are the same, also where an exponential overflows."""
+    rng = np.random.default_rng(4)
+    model = toxicity.fit_toxicity(["a calm tree", "a rude fool"] * 5, [0, 1] * 5)
+    x = rng.standard_normal((3000, 2 * toxicity.SIZE), dtype=np.float32)
+    starts = np.arange(len(x) - toxicity.WINDOW + 1)
+    for factor in (1, 300):
+        expected = model.window_logits(factor * x, starts, np.full(len(starts), toxicity.WINDOW))
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "tanh", None)
+            assert np.allclose(model.full_windows(factor * x), expected, atol=1e-4)
+
+
 def test_personal_data_forms_and_learned_contexts(spark, rows):
     # Made-up addresses and numbers.
     calls = [(k, f"please call me at +1 (555) 555-{1000 + k} now") for k in range(12)]
