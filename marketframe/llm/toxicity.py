@@ -95,7 +95,7 @@ class ToxicityModel:
         out = np.empty((len(words.codes), 2 * SIZE), dtype=np.float32)
         out[:, :SIZE] = self.p["word"][self.known(words.codes)]
         if len(words.codes):
-            vectors = self.p["trigram"][trigram_buckets(column)[words.starts[0]:]]
+            vectors = np.take(self.p["trigram"], trigram_buckets(column)[words.starts[0]:], axis=0)
             # What lies between two words counts for the first of them; it is short and fixed
             # within a text, and the last word of a text ends where the text does.
             edges = np.stack([words.starts, words.ends], axis=1).ravel() - words.starts[0]
